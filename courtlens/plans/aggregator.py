@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from courtlens import schemas
 from courtlens.functions.ranking import average_percentile
 from courtlens.operators import aggregate as A
-from courtlens.sources import tables
+from courtlens.session import scratch_path
+from courtlens.sources import sinks, tables
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -113,6 +116,52 @@ def stats(spark: SparkSession, root: str) -> DataFrame:
     return A.stats_table(players, matchups)
 
 
+STATS_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType() if c in ("player", "season") else T.DoubleType())
+     for c in schemas.STATS_COLUMNS]
+)
+
+
+def run_aggregator(
+    spark: SparkSession,
+    roster: DataFrame,
+    raw: DataFrame,
+    out_root: str,
+    seasons: list[str] | None = None,
+) -> DataFrame:
+    """The whole aggregator job for one or more seasons.
+
+    Writes ``players``, ``matchups`` and ``stats`` under ``out_root`` as one CSV
+    folder per season with the project's headers (``POSS`` and ``poss`` in the
+    stats file, masked ranks as empty fields).  Only seasons present in the
+    input are replaced.  Returns the stats rows as written.
+    """
+    if seasons:
+        roster = roster.where(F.col("season").isin(list(seasons)))
+        raw = raw.where(F.col("season").isin(list(seasons)))
+    players = A.players_table(roster)
+    matchups = A.matchups_table(raw)
+    stats_df = A.stats_table(players, matchups)
+    root = out_root.rstrip("/")
+    sinks.write_season_csv(players, f"{root}/players")
+    sinks.write_season_csv(matchups, f"{root}/matchups", schemas.MATCHUPS_CSV_HEADERS)
+    sinks.write_season_csv(stats_df, f"{root}/stats", schemas.STATS_CSV_HEADERS)
+    return read_stats(spark, root)
+
+
+def read_stats(spark: SparkSession, out_root: str) -> DataFrame:
+    """Read written stats CSV folders back under the engine's column names."""
+    return sinks.read_season_csv(spark, f"{out_root.rstrip('/')}/stats", STATS_SCHEMA)
+
+
+def aggregate_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Whole aggregator job over every stored season, written to a fresh folder and read back."""
+    out = scratch_path(spark, "aggregate-seasons")
+    return run_aggregator(
+        spark, tables.roster_rows(spark, root), tables.matchup_rows(spark, root), out
+    )
+
+
 # --- Reference SQL ---------------------------------------------------------
 
 # Common table expressions over the stored tables: matchups (m), opponent
@@ -279,3 +328,5 @@ FROM roster_rows r
 JOIN dt ON dt.season = r.season AND dt.def_player = r.player
 JOIN ranked k ON k.season = r.season AND k.defense_player = r.player
 """
+
+AGGREGATE_SEASONS_SQL = STATS_SQL
