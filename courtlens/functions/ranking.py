@@ -19,19 +19,19 @@ PERCENTILE_BUCKETS = 1024
 TOP_K_SLICES = 64
 
 
-def average_percentile(
+def percentile_table(
     df: DataFrame,
     group_cols: list[str],
     value_col: str,
     out_col: str,
     buckets: int = PERCENTILE_BUCKETS,
 ) -> DataFrame:
-    """Add ``out_col``: ascending percentile of ``value_col`` within each group.
+    """Distinct (group, value) pairs with the mean-rank percentile of the value in its group.
 
     For a non-null value with ``L`` values below it and ``E`` values equal to it
     (itself included) among the group's ``N`` non-null values, the percentile
-    is ``(L + (E + 1) / 2) / N``: tied values share their mean rank.  Nulls get
-    null and are not counted in ``N``.
+    is ``(L + (E + 1) / 2) / N``: tied values share their mean rank.  Nulls are
+    not counted in ``N`` and get no row.
 
     Plan: values are first collapsed to (group, value, count), so a value held
     by a third of all rows is one row.  Approximate quantiles cut each group's
@@ -65,13 +65,9 @@ def average_percentile(
     by_group = Window.partitionBy(*group_cols)
     offsets = totals.select(
         *bucket_keys,
-        (
-            F.coalesce(
-                F.sum("_bt").over(
-                    by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
+        F.coalesce(
+            F.sum("_bt").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("_off"),
         F.sum("_bt").over(by_group).alias("_n"),
     )
@@ -79,17 +75,23 @@ def average_percentile(
         Window.unboundedPreceding, -1
     )
     local = counted.withColumn("_below", F.coalesce(F.sum("_e").over(in_bucket), F.lit(0)))
-    ranked = local.join(offsets, bucket_keys).select(
-        *[F.col(c) for c in group_cols],
-        F.col("_v"),
-        (
-            (F.col("_off") + F.col("_below")).cast("double")
-            + (F.col("_e") + F.lit(1)).cast("double") / F.lit(2.0)
-        ).alias("_num"),
-        F.col("_n"),
-    ).select(
-        *group_cols, "_v", (F.col("_num") / F.col("_n").cast("double")).alias(out_col)
+    num = (F.col("_off") + F.col("_below")).cast("double") + (F.col("_e") + F.lit(1)).cast("double") / F.lit(2.0)
+    return local.join(offsets, bucket_keys).select(
+        *group_cols,
+        F.col("_v").alias(value_col),
+        (num / F.col("_n").cast("double")).alias(out_col),
     )
+
+
+def average_percentile(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    out_col: str,
+    buckets: int = PERCENTILE_BUCKETS,
+) -> DataFrame:
+    """Add ``out_col``, the mean-rank percentile of ``value_col`` within each group (see ``percentile_table``)."""
+    ranked = percentile_table(df, group_cols, value_col, out_col, buckets).withColumnRenamed(value_col, "_v")
     cond = [df[c] == ranked[c] for c in group_cols] + [df[value_col] == ranked["_v"]]
     return df.join(ranked, cond, "left").select(df["*"], ranked[out_col])
 

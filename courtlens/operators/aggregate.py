@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtlens import schemas
 from courtlens.functions import columns as C
-from courtlens.functions.ranking import average_percentile
+from courtlens.functions.ranking import percentile_table
 
 COUNT_SUMS = ["fg2m", "fg2a", "fg3m", "fg3a", "ftm", "fta", "ast", "tov"]
 
@@ -214,9 +214,31 @@ def defender_metrics(enriched: DataFrame, minimum: float = C.MIN_POSSESSIONS) ->
 
 
 def ranked_metrics(metrics: DataFrame) -> DataFrame:
-    """Add the usage and versatility percentiles, per season over all defenders."""
-    ranked = average_percentile(metrics, ["season"], "usage_score", "adj_usg_rank")
-    return average_percentile(ranked, ["season"], "versatility_score", "versatility_score_rank")
+    """Add the usage and versatility percentiles, per season over all defenders.
+
+    Both scores are ranked in one pass: stacked as (season, score name) groups,
+    ranked, then joined back by (season, value) once per score.
+    """
+    stacked = metrics.select(
+        "season",
+        F.explode(
+            F.array(
+                F.struct(F.lit("usage").alias("metric"), F.col("usage_score").alias("value")),
+                F.struct(F.lit("versatility").alias("metric"), F.col("versatility_score").alias("value")),
+            )
+        ).alias("_s"),
+    ).select("season", "_s.metric", "_s.value")
+    table = percentile_table(stacked, ["season", "metric"], "value", "pct")
+    out = metrics
+    for metric, score, rank in (
+        ("usage", "usage_score", "adj_usg_rank"),
+        ("versatility", "versatility_score", "versatility_score_rank"),
+    ):
+        t = table.where(F.col("metric") == metric).select(
+            "season", F.col("value").alias(score), F.col("pct").alias(rank)
+        )
+        out = out.join(t, ["season", score], "left")
+    return out
 
 
 def season_metrics(players: DataFrame, matchups: DataFrame) -> DataFrame:
