@@ -129,3 +129,49 @@ def top_k(
         )
         .where(F.col(position_col) <= k)
     )
+
+
+# Rows of an ordered group that one task sums up in ``running_count``.
+RUNNING_BUCKET_ROWS = 65536
+
+
+def running_count(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    flag: Column,
+    out_col: str,
+    bucket_rows: int = RUNNING_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out_col``: within each group, how many earlier rows (smaller ``order_col``) have ``flag``.
+
+    ``order_col`` is a non-negative integer (a line number).  Rows are cut into
+    fixed ranges of ``bucket_rows`` order values; per-range flag totals give
+    each range's offset, and a window over (group, range) sums only one range
+    per task, so a very long group never lands in a single task.
+    """
+    b = F.floor(F.col(order_col) / F.lit(bucket_rows)).cast("bigint")
+    tagged = df.withColumn("_rb", b).withColumn("_rf", F.coalesce(flag.cast("bigint"), F.lit(0)))
+    keys = group_cols + ["_rb"]
+    totals = tagged.groupBy(*keys).agg(F.sum("_rf").alias("_rt"))
+    offsets = totals.select(
+        *keys,
+        F.coalesce(
+            F.sum("_rt").over(
+                Window.partitionBy(*group_cols).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_ro"),
+    )
+    local = tagged.withColumn(
+        "_rl",
+        F.coalesce(
+            F.sum("_rf").over(
+                Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    return local.join(offsets, keys).withColumn(out_col, F.col("_ro") + F.col("_rl")).drop(
+        "_rb", "_rf", "_ro", "_rl"
+    )
