@@ -46,12 +46,13 @@ def two_point_split(raw: DataFrame) -> DataFrame:
     )
 
 
-def matchups_table(raw: DataFrame, strict: bool = False) -> DataFrame:
+def matchups_table(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw head-to-head rows as the matchups table.
 
     One row per raw row: no filter and no de-duplication.  The clock becomes
     seconds (null when it does not parse); with ``strict`` a clock that does
-    not parse fails the job instead.
+    not parse fails the job instead.  ``keep`` appends raw columns (such as
+    ``slug`` or ``pts``) for jobs that need them downstream.
     """
     secs = C.clock_to_seconds("matchup_min")
     if strict:
@@ -66,6 +67,7 @@ def matchups_table(raw: DataFrame, strict: bool = False) -> DataFrame:
         secs.cast("int").alias("secs"),
         F.col("partial_poss").alias("poss"),
         "fg2m", "fg2a", "fg3m", "fg3a", "ftm", "fta", "ast", "tov",
+        *keep,
     )
 
 

@@ -29,7 +29,7 @@ def career_summary(raw: DataFrame, players: DataFrame) -> DataFrame:
         F.countDistinct("season").alias("seasons"),
         F.sum("partial_poss").alias("_poss_total"),
     )
-    matchups = _matchups_with_slug(raw)
+    matchups = A.matchups_table(raw, keep=("slug",))
     dim = A.opponent_dimension(players, A.offense_totals(matchups))
     enriched = A.enriched_rows(matchups, dim)
     k = F.col("mult")
@@ -50,18 +50,6 @@ def career_summary(raw: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _matchups_with_slug(raw: DataFrame) -> DataFrame:
-    base = A.two_point_split(raw)
-    return base.select(
-        F.col("off_player").alias("offense_player"),
-        F.col("def_player").alias("defense_player"),
-        "season",
-        C.clock_to_seconds("matchup_min").cast("int").alias("secs"),
-        F.col("partial_poss").alias("poss"),
-        "fg2m", "fg2a", "fg3m", "fg3a", "ftm", "fta", "ast", "tov", "pts", "slug",
-    )
-
-
 def rank_changes(ranks: DataFrame) -> DataFrame:
     """How each defender's usage percentile moved from the previous season (first year - 1)."""
     r = ranks.where(F.col("adj_usg_rank").isNotNull()).withColumn(
