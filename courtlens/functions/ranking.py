@@ -8,9 +8,20 @@ range buckets with prefix offsets, and top-k runs in two phases.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a small intermediate that several branches of one plan read.
+
+    Without this, every branch re-runs the whole subtree (scans, shuffles and
+    all).  The storage is memory with spill to disk; a lost block is rebuilt
+    from lineage, so no result depends on an executor staying alive.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 # Number of range buckets a group's distinct values are cut into.  Each bucket
 # is ordered in its own task, so a season with n distinct values needs tasks of
 # about n / PERCENTILE_BUCKETS rows.
@@ -42,7 +53,7 @@ def percentile_table(
     """
     keys = [F.col(c) for c in group_cols]
     v = F.col(value_col)
-    counted = (
+    counted = reuse(
         df.where(v.isNotNull())
         .groupBy(*keys, v.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_e"))
@@ -54,9 +65,11 @@ def percentile_table(
         cuts = counted.groupBy(*keys).agg(
             F.percentile_approx("_v", fractions, 10 * buckets).alias("_cuts")
         )
-        counted = counted.join(F.broadcast(cuts), group_cols).withColumn(
-            "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-        ).drop("_cuts")
+        counted = reuse(
+            counted.join(F.broadcast(cuts), group_cols).withColumn(
+                "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
+            ).drop("_cuts")
+        )
     else:
         counted = counted.withColumn("_b", F.lit(0))
 
@@ -76,10 +89,12 @@ def percentile_table(
     )
     local = counted.withColumn("_below", F.coalesce(F.sum("_e").over(in_bucket), F.lit(0)))
     num = (F.col("_off") + F.col("_below")).cast("double") + (F.col("_e") + F.lit(1)).cast("double") / F.lit(2.0)
-    return local.join(offsets, bucket_keys).select(
-        *group_cols,
-        F.col("_v").alias(value_col),
-        (num / F.col("_n").cast("double")).alias(out_col),
+    return reuse(
+        local.join(offsets, bucket_keys).select(
+            *group_cols,
+            F.col("_v").alias(value_col),
+            (num / F.col("_n").cast("double")).alias(out_col),
+        )
     )
 
 

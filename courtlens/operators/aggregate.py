@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtlens import schemas
 from courtlens.functions import columns as C
-from courtlens.functions.ranking import percentile_table
+from courtlens.functions.ranking import percentile_table, reuse
 
 COUNT_SUMS = ["fg2m", "fg2a", "fg3m", "fg3a", "ftm", "fta", "ast", "tov"]
 
@@ -246,7 +246,7 @@ def ranked_metrics(metrics: DataFrame) -> DataFrame:
 def season_metrics(players: DataFrame, matchups: DataFrame) -> DataFrame:
     """Defender metrics for every defender name (rostered or not), with ranks."""
     dim = opponent_dimension(players, offense_totals(matchups))
-    return ranked_metrics(defender_metrics(enriched_rows(matchups, dim)))
+    return ranked_metrics(reuse(defender_metrics(enriched_rows(matchups, dim))))
 
 
 def stats_table(players: DataFrame, matchups: DataFrame) -> DataFrame:
