@@ -144,3 +144,28 @@ def test_roles_and_rank_model(spark):
     mse = float(((known["predicted_rank"] - known["actual_rank"]) ** 2).mean())
     base = float(((known["actual_rank"].mean() - known["actual_rank"]) ** 2).mean())
     assert mse <= base and not math.isnan(mse)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similarity_matches_all_pairs(spark, scale):
+    root = data_root(scale)
+    bands = AG.height_band_possessions(spark, root).toPandas()
+    got = {(r["season"], r["defense_player"], r["position"]): (r["neighbour"], r["similarity"])
+           for r in Q.defender_similarity_top5(spark, root).collect()}
+    cols = ["freq_lte75", "freq_lte78", "freq_lte81", "freq_gte82"]
+    q = bands[bands["poss_counted"] >= 100]
+    expected = 0
+    for season, g in q.groupby("season"):
+        names = g["defense_player"].tolist()
+        v = g[cols].to_numpy()
+        norms = np.sqrt((v * v).sum(axis=1))
+        sims = (v @ v.T) / np.outer(norms, norms)
+        for i, name in enumerate(names):
+            order = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-round(sims[i, j], 12), names[j]))
+            for pos, j in enumerate(order[:5], start=1):
+                expected += 1
+                nb, sim = got[(season, name, pos)]
+                assert sim == pytest.approx(sims[i, j], abs=1e-12)
+                if nb != names[j]:
+                    assert sims[i, names.index(nb)] == pytest.approx(sims[i, j], abs=1e-12)
+    assert len(got) == expected
