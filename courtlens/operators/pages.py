@@ -30,9 +30,7 @@ HEAD_TO_HEAD_URL = (
     "https://stats.example/stats/player/%s/head-to-head/?Season=%s&SeasonType=Regular%%20Season"
 )
 
-_INT = r"^[+-]?[0-9]+$"
 _DEC1 = r"^[+-]?[0-9]+(\.[0-9])?$"
-_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 PAGE_COLUMNS = ["fetch_id", "run_id", "season", "kind", "slug", "attempt", "fetched_at", "error"]
@@ -96,9 +94,9 @@ def roster_from_bio(parsed: DataFrame) -> DataFrame:
         C.slug_from_href(slot(BIO_SLOTS["href"])).alias("player_url"),
         slot(BIO_SLOTS["player"]).alias("player"),
         slot(BIO_SLOTS["team"]).alias("team"),
-        F.when(slot(BIO_SLOTS["age"]).rlike(_INT), C.strict_int(slot(BIO_SLOTS["age"]))).alias("age"),
+        C.strict_int(slot(BIO_SLOTS["age"])).alias("age"),
         C.height_to_inches(slot(BIO_SLOTS["height"])).alias("height"),
-        F.when(slot(BIO_SLOTS["weight"]).rlike(_INT), C.strict_int(slot(BIO_SLOTS["weight"]))).alias("weight"),
+        C.strict_int(slot(BIO_SLOTS["weight"])).alias("weight"),
     )
     return rows.dropna(subset=["player_url", "age", "height", "weight"])
 
@@ -106,25 +104,25 @@ def roster_from_bio(parsed: DataFrame) -> DataFrame:
 def head_to_head_records(parsed: DataFrame) -> DataFrame:
     """Typed rows of the first table of every head-to-head page with a MATCHUP header.
 
-    Body cells bind to header cells by position; the header names decide the
-    column.  Numbers parse strictly: blank or malformed cells are null.
+    The parser has already bound body cells to header names (``record``, in
+    ``RECORD_HEADERS`` order).  Numbers parse strictly: blank or malformed
+    cells are null, and a possession count with more than one decimal is
+    malformed rather than rounded.
     """
     body = parsed.where(
         (F.col("kind") == "head_to_head") & F.col("has_matchup") & F.col("body_no").isNotNull()
     )
     cols = []
-    for header, name in schemas.PAGE_HEADER_TO_COLUMN.items():
-        pos = F.array_position(F.col("header"), F.lit(header)).cast("int")
-        text = F.when(pos > 0, F.try_element_at(F.col("texts"), pos))
+    for i, header in enumerate(H.RECORD_HEADERS):
+        name = schemas.PAGE_HEADER_TO_COLUMN[header]
+        text = F.col("record")[i]
         dtype = schemas.RAW_MATCHUP_SCHEMA[name].dataType
         if isinstance(dtype, T.StringType):
             v = text
         elif isinstance(dtype, T.DecimalType):
             v = F.when(text.rlike(_DEC1), text.try_cast(dtype))
-        elif isinstance(dtype, T.DoubleType):
-            v = F.when(text.rlike(_NUM), text.try_cast("double"))
         else:
-            v = F.when(text.rlike(_INT), text.try_cast("int"))
+            v = text.try_cast(dtype)
         cols.append(v.alias(name))
     return body.select("fetch_id", F.col("body_no").alias("row_no"), *cols)
 

@@ -1,9 +1,10 @@
 """Reading the first table of stored web pages.
 
 Pages are parsed on the executors, one Arrow batch of pages at a time
-(``mapInPandas``), with the standard library's tolerant HTML tokenizer.  The
-parser only records the first ``<table>``'s rows and cells; everything after
-that (typing, slot picking, joins) is Spark expressions.
+(``mapInPandas``), by a small tolerant tokenizer: one regular expression
+splits the page into tags, comments and text, and a state machine records
+the first ``<table>``'s rows and cells.  Everything after that (typing, slot
+picking, joins) is Spark expressions.
 
 Rules, which follow how the pages were read when they were scraped:
 
@@ -18,9 +19,9 @@ Rules, which follow how the pages were read when they were scraped:
 
 from __future__ import annotations
 
+import html as htmllib
 import re
 import sys
-from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
@@ -43,17 +44,41 @@ PARSED_ROW_SCHEMA = T.StructType(
         T.StructField("has_link", T.ArrayType(T.BooleanType())),
         T.StructField("hrefs", T.ArrayType(T.StringType())),
         T.StructField("texts", T.ArrayType(T.StringType())),
+        T.StructField("record", T.ArrayType(T.StringType())),
     ]
 )
 
+# Header cells of a head-to-head table, whitespace collapsed, in the order of
+# the ``record`` array the parser emits for each body row.
+RECORD_HEADERS = [
+    "MATCHUP", "GP", "MATCHUP MIN", "PARTIAL POSS", "PTS", "TEAMPTS", "AST", "TOV", "BLK",
+    "FGM", "FGA", "FG%", "3PM", "3PA", "3P%", "FTM", "FTA", "SFL",
+]
+
 _WS = re.compile(r"\s+")
 
 
-class _FirstTable(HTMLParser):
+# A comment, a tag (closing slash, name, attributes with quoted values), a
+# run of text, or a stray "<".
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+)|<",
+    re.S,
+)
+_HREF = re.compile(r"""(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+def _href(attrs: str) -> str | None:
+    m = _HREF.search(attrs)
+    if m is None:
+        return None
+    value = next(g for g in m.groups() if g is not None)
+    return htmllib.unescape(value) if "&" in value else value
+
+
+class _FirstTable:
     """Collects the rows of the first table of a page."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.found = False
         self.done = False
         self.depth = 0
@@ -72,9 +97,7 @@ class _FirstTable(HTMLParser):
             self.rows.append(self.row)
         self.row = None
 
-    def handle_starttag(self, tag, attrs):
-        if self.done:
-            return
+    def start(self, tag: str, attrs: str):
         if tag == "table":
             self.found = True
             self.depth += 1
@@ -91,10 +114,10 @@ class _FirstTable(HTMLParser):
             self.cell = {"tag": tag, "link": False, "href": None, "pieces": []}
         elif tag == "a" and self.cell is not None and not self.cell["link"]:
             self.cell["link"] = True
-            self.cell["href"] = dict(attrs).get("href")
+            self.cell["href"] = _href(attrs)
 
-    def handle_endtag(self, tag):
-        if self.done or self.depth == 0:
+    def end(self, tag: str):
+        if self.depth == 0:
             return
         if tag == "table":
             self.depth -= 1
@@ -106,14 +129,30 @@ class _FirstTable(HTMLParser):
         elif tag in ("td", "th"):
             self._close_cell()
 
-    def handle_data(self, data):
-        if self.cell is not None and not self.done:
-            self.cell["pieces"].append(data)
-
-    def finish(self):
-        self.close()
-        if not self.done:
-            self._close_row()
+    def text(self, data: str):
+        if self.cell is not None:
+            self.cell["pieces"].append(htmllib.unescape(data) if "&" in data else data)
+
+    def feed(self, page: str):
+        pending: list[str] = []
+        for m in _TOKEN.finditer(page):
+            name = m.group(2)
+            if name is None:
+                if not m.group(0).startswith("<!--"):
+                    pending.append(m.group(0))
+                continue
+            if pending:
+                self.text("".join(pending))
+                pending = []
+            if m.group(1):
+                self.end(name.lower())
+            else:
+                self.start(name.lower(), m.group(3))
+            if self.done:
+                return
+        if pending:
+            self.text("".join(pending))
+        self._close_row()
 
 
 def _cell_text(pieces: list[str]) -> str | None:
@@ -128,7 +167,6 @@ def parse_first_table(html: str | None) -> tuple[bool, list[list[tuple]]]:
         return False, []
     p = _FirstTable()
     p.feed(html)
-    p.finish()
     rows = [
         [(c["tag"], c["link"], c["href"], _cell_text(c["pieces"])) for c in row]
         for row in p.rows
@@ -152,22 +190,34 @@ def _page_rows(html):
     body = [i != header_row and any(c[0] == "td" for c in row) for i, row in enumerate(rows)]
     page = (found, header, None if header is None else len(header), sum(body))
     if not rows:
-        yield page, (True, None, None, None, None, None, None, None)
+        yield page, (True, None, None, None, None, None, None, None, None)
         return
+    # Body cells bind to header cells by position; the first header cell of
+    # each name decides.
+    slots = None
+    if header is not None and "MATCHUP" in header:
+        slots = [header.index(h) if h in header else None for h in RECORD_HEADERS]
     body_no = 0
     for i, row in enumerate(rows):
-        b = None
+        b = record = None
+        texts = [c[3] for c in row]
         if body[i]:
             b, body_no = body_no, body_no + 1
+            if slots is not None:
+                record = [texts[j] if j is not None and j < len(texts) else None for j in slots]
+        if record is not None:
+            # A bound head-to-head row needs only its record.
+            yield page, (i == 0, i, b, False, None, None, None, None, record)
+            continue
         yield page, (
             i == 0, i, b, i == header_row,
-            [c[0] for c in row], [c[1] for c in row], [c[2] for c in row], [c[3] for c in row],
+            [c[0] for c in row], [c[1] for c in row], [c[2] for c in row], texts, None,
         )
 
 
 def _parser(keep: list[str]):
     page_cols = ["has_table", "header", "header_cells", "body_rows"]
-    row_cols = ["is_first", "row_no", "body_no", "is_header", "tags", "has_link", "hrefs", "texts"]
+    row_cols = ["is_first", "row_no", "body_no", "is_header", "tags", "has_link", "hrefs", "texts", "record"]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -199,15 +249,33 @@ def table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     (whitespace-collapsed texts of the first row holding a ``th``),
     ``header_cells``, ``body_rows`` (rows with a ``td``, header excluded).  Row
     columns: ``is_first`` (one row per page has it), ``row_no``, ``body_no``
-    (body rows numbered from 0), ``is_header`` and the aligned per-cell arrays
-    ``tags``, ``has_link``, ``hrefs``, ``texts``.
+    (body rows numbered from 0), ``is_header``, the aligned per-cell arrays
+    ``tags``, ``has_link``, ``hrefs``, ``texts``, and for body rows of a table
+    with a ``MATCHUP`` header, ``record``: the cells bound to
+    ``RECORD_HEADERS`` (the per-cell arrays are then left null).
     """
     # Ship this module's parser by value, so executors need not have the
     # package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     kept = [pages.schema[c] for c in keep]
     schema = T.StructType(kept + PARSED_ROW_SCHEMA.fields)
-    return pages.select(*dict.fromkeys(keep + ["html"])).mapInPandas(_parser(keep), schema)
+    return spread(pages.select(*dict.fromkeys(keep + ["html"]))).mapInPandas(_parser(keep), schema)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster before the per-page parse.
+
+    A pages table stored as a few large row groups reads as a few partitions,
+    which would parse every page in a few tasks.  When there are fewer
+    partitions than task slots, rows are dealt round-robin (retry-safe) to one
+    partition per slot.  Streaming inputs are left as they arrive.
+    """
+    if pages.isStreaming:
+        return pages
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= slots:
+        return pages
+    return pages.repartition(slots)
 
 
 def td_slots() -> F.Column:
