@@ -102,6 +102,20 @@ def entropy(freqs: list[Column], eps: float = ENTROPY_EPS) -> Column:
     return -total
 
 
+def tenths(poss: Column | str) -> Column:
+    """A one-decimal possession count as an exact whole number of tenths.
+
+    Sums of tenths are exact ``long`` sums, which stay in generated code;
+    decimal sums of that width would fall back to arbitrary-precision objects.
+    """
+    return (_col(poss) * F.lit(10).cast("decimal(2,0)")).cast("bigint")
+
+
+def from_tenths(total: Column | str) -> Column:
+    """A sum of tenths as a double: the same value as casting the decimal sum."""
+    return _col(total).cast("double") / F.lit(10.0)
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Double division that yields null instead of failing on a zero divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

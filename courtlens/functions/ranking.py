@@ -8,18 +8,21 @@ range buckets with prefix offsets, and top-k runs in two phases.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate that several branches of one plan read.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and cut its lineage.
 
-    Without this, every branch re-runs the whole subtree (scans, shuffles and
-    all).  The storage is memory with spill to disk; a lost block is rebuilt
-    from lineage, so no result depends on an executor staying alive.
+    Several branches of a plan read it; without this each branch would re-run
+    the whole subtree, and every later step would re-analyse a long plan.  The
+    rows go to the shared checkpoint folder (``spark.checkpoint.dir``), so a
+    lost executor does not lose them.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    from courtlens.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Number of range buckets a group's distinct values are cut into.  Each bucket
@@ -53,7 +56,7 @@ def percentile_table(
     """
     keys = [F.col(c) for c in group_cols]
     v = F.col(value_col)
-    counted = reuse(
+    counted = (
         df.where(v.isNotNull())
         .groupBy(*keys, v.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_e"))
@@ -63,15 +66,15 @@ def percentile_table(
         # One row per group with an array of at most buckets - 1 cut points,
         # so the broadcast is bounded by the number of groups.
         cuts = counted.groupBy(*keys).agg(
-            F.percentile_approx("_v", fractions, 10 * buckets).alias("_cuts")
-        )
-        counted = reuse(
-            counted.join(F.broadcast(cuts), group_cols).withColumn(
-                "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
-            ).drop("_cuts")
+            F.percentile_approx("_v", fractions, 2 * buckets).alias("_cuts")
         )
+        counted = counted.join(F.broadcast(cuts), group_cols).withColumn(
+            "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
+        ).drop("_cuts")
     else:
         counted = counted.withColumn("_b", F.lit(0))
+    # Bucket totals and in-bucket sums both read the bucketed counts.
+    counted = materialize(counted)
 
     bucket_keys = group_cols + ["_b"]
     totals = counted.groupBy(*bucket_keys).agg(F.sum("_e").alias("_bt"))
@@ -89,12 +92,10 @@ def percentile_table(
     )
     local = counted.withColumn("_below", F.coalesce(F.sum("_e").over(in_bucket), F.lit(0)))
     num = (F.col("_off") + F.col("_below")).cast("double") + (F.col("_e") + F.lit(1)).cast("double") / F.lit(2.0)
-    return reuse(
-        local.join(offsets, bucket_keys).select(
-            *group_cols,
-            F.col("_v").alias(value_col),
-            (num / F.col("_n").cast("double")).alias(out_col),
-        )
+    return local.join(offsets, bucket_keys).select(
+        *group_cols,
+        F.col("_v").alias(value_col),
+        (num / F.col("_n").cast("double")).alias(out_col),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courtlens import schemas
 from courtlens.functions import columns as C
-from courtlens.functions.ranking import percentile_table, reuse
+from courtlens.functions.ranking import materialize, percentile_table
 
 COUNT_SUMS = ["fg2m", "fg2a", "fg3m", "fg3a", "ftm", "fta", "ast", "tov"]
 
@@ -79,7 +79,7 @@ def bad_clock_rows(raw: DataFrame) -> DataFrame:
 def offense_totals(matchups: DataFrame) -> DataFrame:
     """Per (season, opponent name): guarded box-score sums over all rows.
 
-    Possessions stay an exact decimal sum (``poss``); the output query casts it.
+    Possessions are summed exactly, as whole tenths, and returned as a double.
     """
     return (
         matchups.where(F.col("offense_player").isNotNull())
@@ -87,9 +87,11 @@ def offense_totals(matchups: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("secs").alias("secs"),
-            F.sum("poss").alias("poss"),
+            F.sum(C.tenths("poss")).alias("poss_tenths"),
             *[F.sum(F.col(c).cast("bigint")).alias(c) for c in COUNT_SUMS],
         )
+        .withColumn("poss", C.from_tenths("poss_tenths"))
+        .drop("poss_tenths")
     )
 
 
@@ -98,7 +100,8 @@ def defender_totals(matchups: DataFrame) -> DataFrame:
     return (
         matchups.where(F.col("defense_player").isNotNull())
         .groupBy("season", "defense_player")
-        .agg(F.sum("poss").alias("poss_total"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum(C.tenths("poss")).alias("_t"), F.count(F.lit(1)).alias("rows"))
+        .select("season", "defense_player", C.from_tenths("_t").alias("poss_total"), "rows")
     )
 
 
@@ -171,23 +174,24 @@ def enriched_matchups(matchups: DataFrame, players: DataFrame) -> DataFrame:
 def defender_metrics(enriched: DataFrame, minimum: float = C.MIN_POSSESSIONS) -> DataFrame:
     """Per (season, defender name) over enriched rows, all in one aggregation.
 
-    Possession sums are exact decimals, cast to double after summing; each
-    mean divides once.  ``usage_score`` and ``versatility_score`` are rounded
-    to nine places and blanked below ``minimum`` counted possessions.
+    Possession sums are exact (whole tenths in ``long``), turned into doubles
+    after summing; each mean divides once.  ``usage_score`` and
+    ``versatility_score`` are rounded to nine places and blanked below
+    ``minimum`` counted possessions.
     """
-    k = F.col("mult")
-    p = F.col("poss") * k
+    k = F.col("mult").cast("bigint")
+    p = C.tenths("poss") * k
     band = C.height_band("height_in")
     aggs = [
         F.sum(p).alias("_poss"),
         F.sum(F.col("adj_usg") * F.col("poss").cast("double") * k.cast("double")).alias("_usg"),
         F.max(F.col("adj_usg").isNull().cast("int")).alias("_usg_null"),
-        F.sum(F.col("height_in") * p).alias("_h"),
-        F.sum(F.col("weight_lb") * p).alias("_w"),
+        F.sum(F.col("height_in").cast("bigint") * p).alias("_h"),
+        F.sum(F.col("weight_lb").cast("bigint") * p).alias("_w"),
         F.max(F.col("height_in").isNull().cast("int")).alias("_h_null"),
         F.max(F.col("weight_lb").isNull().cast("int")).alias("_w_null"),
     ] + [
-        F.coalesce(F.sum(F.when(band == b, p)), F.lit(0).cast("decimal(38,1)")).alias(f"_poss_{b}")
+        F.coalesce(F.sum(F.when(band == b, p)), F.lit(0).cast("bigint")).alias(f"_poss_{b}")
         for b in schemas.BANDS
     ]
     g = (
@@ -195,23 +199,23 @@ def defender_metrics(enriched: DataFrame, minimum: float = C.MIN_POSSESSIONS) ->
         .groupBy("season", "defense_player")
         .agg(*aggs)
     )
-    poss = F.col("_poss").cast("double")
-    freqs = {b: C.ratio(F.col(f"_poss_{b}"), F.col("_poss")) for b in schemas.BANDS}
+    poss = C.from_tenths("_poss")
+    freqs = {b: C.ratio(C.from_tenths(f"_poss_{b}"), poss) for b in schemas.BANDS}
     usage = F.when(F.col("_usg_null") == 0, F.col("_usg") / poss)
     ent = C.entropy([freqs[b] for b in schemas.BANDS])
-    qualified = F.col("_poss") >= F.lit(minimum)
+    qualified = F.col("_poss") >= F.lit(int(round(minimum * 10)))
     return g.select(
         "season",
         "defense_player",
         poss.alias("poss_counted"),
-        *[F.col(f"_poss_{b}").cast("double").alias(f"poss_{b}") for b in schemas.BANDS],
+        *[C.from_tenths(f"_poss_{b}").alias(f"poss_{b}") for b in schemas.BANDS],
         *[freqs[b].alias(f"freq_{b}") for b in schemas.BANDS],
         usage.alias("usage_raw"),
         F.when(qualified, F.round(usage, C.SCORE_DECIMALS)).alias("usage_score"),
         ent.alias("entropy"),
         F.when(qualified, F.round(ent, C.SCORE_DECIMALS)).alias("versatility_score"),
-        F.when(F.col("_h_null") == 0, C.ratio(F.col("_h"), F.col("_poss"))).alias("height"),
-        F.when(F.col("_w_null") == 0, C.ratio(F.col("_w"), F.col("_poss"))).alias("weight"),
+        F.when(F.col("_h_null") == 0, C.ratio(C.from_tenths("_h"), poss)).alias("height"),
+        F.when(F.col("_w_null") == 0, C.ratio(C.from_tenths("_w"), poss)).alias("weight"),
     )
 
 
@@ -246,7 +250,7 @@ def ranked_metrics(metrics: DataFrame) -> DataFrame:
 def season_metrics(players: DataFrame, matchups: DataFrame) -> DataFrame:
     """Defender metrics for every defender name (rostered or not), with ranks."""
     dim = opponent_dimension(players, offense_totals(matchups))
-    return ranked_metrics(reuse(defender_metrics(enriched_rows(matchups, dim))))
+    return ranked_metrics(materialize(defender_metrics(enriched_rows(matchups, dim))))
 
 
 def stats_table(players: DataFrame, matchups: DataFrame) -> DataFrame:
