@@ -46,24 +46,23 @@ def connected_components(raw: DataFrame, max_rounds: int = COMPONENTS_MAX_ROUNDS
     labels = nodes(raw).select("season", "name", F.col("name").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("name", "a"), ["season", "a"]).select(
-            "season", F.col("b").alias("name"), "label"
+            "season", F.col("b").alias("name"), "label", F.lit(None).cast("string").alias("_old")
         )
+        own = labels.select("season", "name", "label", F.col("label").alias("_old"))
         best = (
-            labels.unionByName(offered)
+            own.unionByName(offered)
             .groupBy("season", "name")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
         )
         jumped = best.join(
             best.select("season", F.col("name").alias("label"), F.col("label").alias("_ll")),
             ["season", "label"],
             "left",
-        ).select("season", "name", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), ["season", "name"]).where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        ).select(
+            "season", "name", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old"
+        ).withColumn("_changed", F.col("label") != F.col("_old")).checkpoint(eager=True)
+        labels = jumped.select("season", "name", "label")
+        if jumped.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("season", "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["season", "label"]).select(

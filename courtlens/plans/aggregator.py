@@ -162,7 +162,7 @@ def aggregate_seasons(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# --- Reference SQL ---------------------------------------------------------
+# --- The same results as SQL over the stored tables --------------------------
 
 # Common table expressions over the stored tables: matchups (m), opponent
 # totals (tot), name multiplicities (names), usage per rostered name (usage),
