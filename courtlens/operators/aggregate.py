@@ -76,6 +76,18 @@ def bad_clock_rows(raw: DataFrame) -> DataFrame:
     return raw.where(C.clock_to_seconds("matchup_min").isNull())
 
 
+def union_matchups(*frames: DataFrame) -> DataFrame:
+    """Stack batches of raw rows by column name (UNION ALL: repeats stay).
+
+    Batches read from files with different column layouts line up by name;
+    a batch missing a column fails instead of shifting values.
+    """
+    out = frames[0].select(*schemas.RAW_MATCHUP_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*schemas.RAW_MATCHUP_COLUMNS))
+    return out
+
+
 def offense_totals(matchups: DataFrame) -> DataFrame:
     """Per (season, opponent name): guarded box-score sums over all rows.
 

@@ -129,3 +129,29 @@ def test_csv_stream_rejects_other_headers(spark, tmp_root):
         f.write(",".join(reversed(schemas.RAW_CSV_HEADERS)) + "\n2019-20,Ava,0,0,0,0,0.0,0,0,0.0,1,0,0,0,0,0,0,2.0,1:00,1,Zed\n")
     with pytest.raises(Exception):
         J.stream_matchup_files(J.raw_stream(spark, bad, fmt="csv"), sink + "2", touched + "2", ck + "2")
+
+
+def test_roster_files_take_season_from_path(spark, tmp_root):
+    for season, rows in (("2019-20", "10000004,Ava,AAA,20,80,200\n7,,,21,75,190\n"), ("2020-21", "8,Bo ,BBB,22,78,210\n")):
+        os.makedirs(os.path.join(tmp_root, season))
+        with open(os.path.join(tmp_root, season, "list.csv"), "w") as f:
+            f.write("player_url,player,team,age,height,weight\n" + rows)
+    got = {(r["season"], r["player_url"]): r for r in csv_layer.read_roster_files(spark, tmp_root).collect()}
+    assert set(got) == {("2019-20", "10000004"), ("2019-20", "7"), ("2020-21", "8")}
+    assert got[("2019-20", "7")]["player"] is None and got[("2020-21", "8")]["player"] == "Bo "
+    only = csv_layer.read_roster_files(spark, tmp_root, seasons=["2020-21"]).collect()
+    assert [r["player_url"] for r in only] == ["8"]
+
+
+def test_union_by_name_keeps_repeats(spark):
+    a = raw(spark, ROWS[:2])
+    b = raw(spark, ROWS[:2]).select(*reversed(schemas.RAW_MATCHUP_COLUMNS))
+    out = A.union_matchups(a, b)
+    assert out.columns == schemas.RAW_MATCHUP_COLUMNS
+    assert same_rows(out, raw(spark, ROWS[:2] + ROWS[:2]))
+
+
+def test_defender_files_for_some_seasons(spark, tmp_root):
+    csv_layer.write_defender_files(raw(spark), tmp_root)
+    back = csv_layer.read_defender_files(spark, tmp_root, seasons=["2020-21"])
+    assert same_rows(back, raw(spark).where("season = '2020-21'"))
