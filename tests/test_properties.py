@@ -45,13 +45,15 @@ def test_stats_plan_stays_in_the_jvm_and_prunes_columns(spark):
     plan = AG.stats(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
-    # Every window is partitioned (no window sees a whole table): a
-    # partitioned window prints three lists (expressions, keys, order), an
-    # unpartitioned one only two.
+    # Every window is partitioned (no window sees a whole table).  A window
+    # prints its expressions, then its partition keys (if any), then its sort
+    # keys (if any); an unpartitioned ordered window shows sort keys second.
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     for line in windows:
-        assert line.split("Window [", 1)[1].count("], [") >= 2
+        lists = line.split("Window [", 1)[1].split("], [")
+        assert len(lists) >= 2
+        assert " ASC" not in lists[1] and " DESC" not in lists[1]
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans
     for line in scans:
