@@ -169,3 +169,35 @@ def test_similarity_matches_all_pairs(spark, scale):
                 if nb != names[j]:
                     assert sims[i, names.index(nb)] == pytest.approx(sims[i, j], abs=1e-12)
     assert len(got) == expected
+
+
+def test_similarity_in_a_dense_cluster(spark):
+    # Made-up defenders: 200 nearly identical band mixes crowd one cell, plus
+    # scattered mixes and an exact duplicate.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(200):
+        v = np.array([0.25, 0.25, 0.25, 0.25]) + rng.normal(0, 1e-4, 4)
+        v = np.abs(v) / np.abs(v).sum()
+        rows.append(("s", f"d{i:03d}", 150.0, *map(float, v)))
+    for i in range(40):
+        v = rng.dirichlet(np.ones(4))
+        rows.append(("s", f"x{i:03d}", 120.0, *map(float, v)))
+    rows.append(("s", "x999", 130.0, *rows[-1][3:]))
+    cols = ["season", "defense_player", "poss_counted", "freq_lte75", "freq_lte78", "freq_lte81", "freq_gte82"]
+    bands = spark.createDataFrame(rows, cols)
+    from courtlens.operators.similarity import nearest_defenders
+
+    got = {(r["defense_player"], r["position"]): (r["neighbour"], r["similarity"])
+           for r in nearest_defenders(bands).collect()}
+    names = [r[1] for r in rows]
+    v = np.array([r[3:] for r in rows])
+    norms = np.sqrt((v * v).sum(axis=1))
+    sims = (v @ v.T) / np.outer(norms, norms)
+    for i, name in enumerate(names):
+        order = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-sims[i, j], names[j]))
+        for pos, j in enumerate(order[:5], start=1):
+            nb, sim = got[(name, pos)]
+            assert sim == pytest.approx(sims[i, j], abs=1e-12)
+            assert nb == names[j] or sims[i, names.index(nb)] == pytest.approx(sims[i, j], abs=1e-12)
+    assert len(got) == 5 * len(names)
