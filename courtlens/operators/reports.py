@@ -239,3 +239,40 @@ def pace(raw: DataFrame) -> DataFrame:
         F.when(F.col("_p") != 0, C.ratio(F.col("secs"), F.col("_p"))).alias("secs_per_poss"),
         "bad_clock_rows",
     )
+
+
+def opponent_profile(players: DataFrame, matchups: DataFrame) -> DataFrame:
+    """Per rostered opponent and season: usage, possessions guarded, defenders faced and the main defender.
+
+    ``top_defender`` guarded the opponent for the most possessions (ties go to
+    the smaller name); ``top_share`` is their part of ``poss_guarded``.  Pairs
+    are summed first, so a heavily guarded opponent is pre-aggregated before
+    the per-opponent step, and the main defender is picked by an aggregate,
+    not a window.
+    """
+    named = matchups.where(F.col("offense_player").isNotNull())
+    pairs = (
+        named.where(F.col("defense_player").isNotNull())
+        .groupBy("season", "offense_player", "defense_player")
+        .agg(F.sum(C.tenths("poss")).alias("_p"))
+    )
+    top = pairs.groupBy("season", "offense_player").agg(
+        F.count(F.lit(1)).alias("defenders"),
+        F.min(F.struct((-F.coalesce("_p", F.lit(0))).alias("_np"), F.col("defense_player").alias("_d"))).alias("_top"),
+    )
+    totals = named.groupBy("season", "offense_player").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(C.tenths("poss")).alias("_t"),
+    )
+    usage = A.name_usage(players, A.offense_totals(matchups)).withColumnRenamed("player", "offense_player")
+    out = usage.join(totals, ["season", "offense_player"]).join(top, ["season", "offense_player"], "left")
+    return out.select(
+        "season",
+        F.col("offense_player").alias("player"),
+        "adj_usg",
+        C.from_tenths("_t").alias("poss_guarded"),
+        "rows",
+        F.coalesce("defenders", F.lit(0)).cast("bigint").alias("defenders"),
+        F.col("_top._d").alias("top_defender"),
+        F.when(F.col("_t") != 0, C.ratio(-F.col("_top._np"), F.col("_t"))).alias("top_share"),
+    )

@@ -87,6 +87,12 @@ def opponent_usage_histogram(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def opponent_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per rostered opponent: usage, possessions guarded, defenders faced and the main defender."""
+    players = A.players_table(tables.roster_rows(spark, root))
+    return R.opponent_profile(players, AG.matchups_table(spark, root))
+
+
 def short_table_flags(spark: SparkSession, root: str) -> DataFrame:
     """Flag defender files under 50 rows as possibly cut short; advisory only."""
     return QL.short_table_flags(tables.matchup_rows(spark, root))
@@ -379,3 +385,27 @@ FROM matchup_rows m
 LEFT JOIN (SELECT season, count(*) AS n FROM d GROUP BY season) dd ON dd.season = m.season
 GROUP BY m.season
 """
+
+OPPONENT_PROFILE_SQL = _with("""
+, pr AS (
+  SELECT season, offense_player, defense_player, sum(poss) AS p
+  FROM m WHERE offense_player IS NOT NULL AND defense_player IS NOT NULL
+  GROUP BY season, offense_player, defense_player
+),
+rk AS (
+  SELECT *, row_number() OVER (PARTITION BY season, offense_player
+                               ORDER BY coalesce(p, 0) DESC, defense_player ASC) AS r,
+         count(*) OVER (PARTITION BY season, offense_player) AS defenders
+  FROM pr
+),
+tt AS (
+  SELECT season, offense_player, count(*) AS rows, sum(poss) AS t
+  FROM m WHERE offense_player IS NOT NULL GROUP BY season, offense_player
+)
+SELECT u.season, u.player, u.adj_usg, CAST(tt.t AS DOUBLE) AS poss_guarded, tt.rows,
+       coalesce(rk.defenders, 0) AS defenders, rk.defense_player AS top_defender,
+       CASE WHEN tt.t <> 0 THEN CAST(coalesce(rk.p, 0) AS DOUBLE) / CAST(tt.t AS DOUBLE) END AS top_share
+FROM usage u
+JOIN tt ON tt.season = u.season AND tt.offense_player = u.player
+LEFT JOIN rk ON rk.season = u.season AND rk.offense_player = u.player AND rk.r = 1
+""")

@@ -24,6 +24,7 @@ CASES = [
     (Q.raw_row_validation, Q.RAW_ROW_VALIDATION_SQL),
     (Q.repeated_matchup_rows, Q.REPEATED_MATCHUP_ROWS_SQL),
     (Q.season_summary, Q.SEASON_SUMMARY_SQL),
+    (Q.opponent_profile, Q.OPPONENT_PROFILE_SQL),
 ]
 
 
