@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from courtlens import schemas
 from courtlens.operators import aggregate as A
 from courtlens.operators import pages as P
+from courtlens.sources import sinks
 
 BATCH_KEY = "batch_id"
 
@@ -199,3 +200,21 @@ def stream_fetch_rates(pages: DataFrame, sink: str, checkpoint: str) -> None:
 
 def read_fetch_rates(spark: SparkSession, sink: str) -> DataFrame:
     return latest_version(spark, sink).select("run_id", "window_start", "attempts", "successes", "errors")
+
+
+def recompute_touched_seasons(
+    spark: SparkSession, touched: str, matchup_sink: str, roster: DataFrame, out_root: str
+) -> DataFrame:
+    """Recompute and rewrite the stats of exactly the seasons a matchup stream has touched.
+
+    Reads the touched-season list, then the streamed matchups and the roster
+    of those seasons only, and writes ``stats`` per season under ``out_root``
+    (other seasons' files stay).  Returns the recomputed stats.
+    """
+    # One row per season: a bounded list.
+    seasons = [r["season"] for r in spark.read.parquet(touched).select("season").distinct().collect()]
+    matchups = read_matchup_sink(spark, matchup_sink).where(F.col("season").isin(seasons))
+    players = A.players_table(roster.where(F.col("season").isin(seasons)))
+    stats = A.stats_table(players, matchups)
+    sinks.write_season_csv(stats, f"{out_root.rstrip('/')}/stats", schemas.STATS_CSV_HEADERS)
+    return stats

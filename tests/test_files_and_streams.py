@@ -155,3 +155,17 @@ def test_defender_files_for_some_seasons(spark, tmp_root):
     csv_layer.write_defender_files(raw(spark), tmp_root)
     back = csv_layer.read_defender_files(spark, tmp_root, seasons=["2020-21"])
     assert same_rows(back, raw(spark).where("season = '2020-21'"))
+
+
+def test_touched_seasons_are_recomputed(spark, tmp_root):
+    from tests.test_golden_season import MATCHUPS, SEASON, raw_row, roster_df
+
+    landing = os.path.join(tmp_root, "landing")
+    sink, touched, ck = (os.path.join(tmp_root, x) for x in ("sink", "touched", "ck"))
+    spark.createDataFrame([raw_row(*m) for m in MATCHUPS], schemas.RAW_MATCHUP_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(landing)
+    J.stream_matchup_files(J.raw_stream(spark, landing), sink, touched, ck)
+    out = os.path.join(tmp_root, "final")
+    stats = J.recompute_touched_seasons(spark, touched, sink, roster_df(spark), out)
+    assert {r["player"] for r in stats.collect()} == {"Ava", "Bo", "Cy", "Di"}
+    assert os.path.isdir(os.path.join(out, "stats", f"season_key={SEASON}"))
