@@ -137,6 +137,13 @@ def test_roles_and_rank_model(spark):
     roles = Q.defender_kmeans(spark, root).toPandas()
     assert len(roles) > 0 and roles["role"].between(0, 3).all()
     assert (roles["poss_counted"] >= 100).all()
+    profile = Q.defender_role_profile(spark, root).toPandas().set_index("role")
+    expected = roles.groupby("role")
+    assert int(profile["defenders"].sum()) == len(roles)
+    for role, g in expected:
+        assert profile.loc[role, "defenders"] == len(g)
+        assert profile.loc[role, "mean_usage_score"] == pytest.approx(g["usage_score"].mean(), rel=1e-9)
+        assert profile.loc[role, "mean_freq_gte82"] == pytest.approx(g["freq_gte82"].mean(), rel=1e-9)
     preds = Q.versatility_rank_model(spark, root).toPandas()
     known = preds[preds["actual_rank"].notna()]
     assert preds["predicted_rank"].between(0, 1).all()
