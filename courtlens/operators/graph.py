@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-# PageRank stops once no rank moves by more than this fraction of itself.
-PAGERANK_TOL = 1e-10
+# PageRank stops once no rank moves by more than this fraction of itself; the
+# error left is then at most about damping / (1 - damping) times that (under
+# 1e-7 relative).
+PAGERANK_TOL = 1e-8
 PAGERANK_MAX_ROUNDS = 300
+# Power-iteration steps chained between two checkpoints and convergence checks.
+STEPS_PER_CHECKPOINT = 4
 COMPONENTS_MAX_ROUNDS = 200
 
 
@@ -103,37 +107,47 @@ def pagerank(
         .select("season", "name", "_n", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
         .checkpoint(eager=True)
     )
-    ranks = base.select("season", "name", (F.lit(1.0) / F.col("_n")).alias("rank")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        flow = (
-            edges.join(ranks.withColumnRenamed("name", "src"), ["season", "src"])
-            .groupBy("season", F.col("dst").alias("name"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        )
-        dangling = (
-            ranks.join(base.where(~F.col("_has_out")).select("season", "name"), ["season", "name"])
-            .groupBy("season")
-            .agg(F.sum("rank").alias("_d"))
-        )
-        new = (
-            base.join(flow, ["season", "name"], "left")
-            .join(dangling, "season", "left")
-            .select(
-                "season",
-                "name",
-                (
-                    F.lit(damping) * F.coalesce("_in", F.lit(0.0))
-                    + (F.lit(damping) * F.coalesce("_d", F.lit(0.0)) + F.lit(1.0 - damping)) / F.col("_n")
-                ).alias("rank"),
-            )
-            .checkpoint(eager=True)
-        )
+    # The rank table carries each node's facts (season size, whether it has
+    # out-edges), so a step needs no join back to the node table.
+    ranks = base.withColumn("rank", F.lit(1.0) / F.col("_n")).checkpoint(eager=True)
+    done = 0
+    while done < max_rounds:
+        previous = ranks
+        for _ in range(min(STEPS_PER_CHECKPOINT, max_rounds - done)):
+            ranks = _pagerank_step(ranks, edges, damping)
+            done += 1
+        ranks = ranks.checkpoint(eager=True)
         delta = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), ["season", "name"])
+            ranks.join(previous.select("season", "name", F.col("rank").alias("_old")), ["season", "name"])
             .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("d"))
             .first()["d"]
         )
-        ranks = new
         if delta is None or delta < tol:
             break
-    return ranks
+    return ranks.select("season", "name", "rank")
+
+
+def _pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """One power-iteration step over (season, name, _n, _has_out, rank)."""
+    flow = (
+        edges.join(ranks.select("season", F.col("name").alias("src"), "rank"), ["season", "src"])
+        .groupBy("season", F.col("dst").alias("name"))
+        .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+    )
+    dangling = ranks.where(~F.col("_has_out")).groupBy("season").agg(F.sum("rank").alias("_d"))
+    return (
+        ranks.drop("rank")
+        .join(flow, ["season", "name"], "left")
+        .join(dangling, "season", "left")
+        .select(
+            "season",
+            "name",
+            "_n",
+            "_has_out",
+            (
+                F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+                + (F.lit(damping) * F.coalesce("_d", F.lit(0.0)) + F.lit(1.0 - damping)) / F.col("_n")
+            ).alias("rank"),
+        )
+    )
+

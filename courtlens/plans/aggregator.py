@@ -65,7 +65,8 @@ def enriched_matchups(spark: SparkSession, root: str) -> DataFrame:
     return A.enriched_matchups(matchups, players)
 
 
-def _metrics(spark: SparkSession, root: str) -> DataFrame:
+def defender_metrics_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per (season, defender name) metrics over enriched rows, before ranking."""
     players, matchups = _inputs(spark, root)
     dim = A.opponent_dimension(players, A.offense_totals(matchups))
     return A.defender_metrics(A.enriched_rows(matchups, dim))
@@ -73,12 +74,12 @@ def _metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def opponent_usage_score(spark: SparkSession, root: str) -> DataFrame:
     """Possession-weighted opponent usage per defender, masked below 100 counted possessions."""
-    return _metrics(spark, root).select("season", "defense_player", "poss_counted", "usage_score")
+    return defender_metrics_table(spark, root).select("season", "defense_player", "poss_counted", "usage_score")
 
 
 def height_band_possessions(spark: SparkSession, root: str) -> DataFrame:
     """Possessions and shares each defender spent against the four opponent height bands."""
-    return _metrics(spark, root).select(
+    return defender_metrics_table(spark, root).select(
         "season", "defense_player", "poss_lte75", "poss_lte78", "poss_lte81", "poss_gte82",
         "poss_counted", "freq_lte75", "freq_lte78", "freq_lte81", "freq_gte82",
     )
@@ -86,12 +87,12 @@ def height_band_possessions(spark: SparkSession, root: str) -> DataFrame:
 
 def versatility_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of each defender's band shares; the score is masked below 100 possessions."""
-    return _metrics(spark, root).select("season", "defense_player", "entropy", "versatility_score")
+    return defender_metrics_table(spark, root).select("season", "defense_player", "entropy", "versatility_score")
 
 
 def usage_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Ascending mean-rank percentile of the masked usage score within each season."""
-    m = _metrics(spark, root).select("season", "defense_player", "usage_score")
+    m = defender_metrics_table(spark, root).select("season", "defense_player", "usage_score")
     return average_percentile(m, ["season"], "usage_score", "adj_usg_rank").select(
         "season", "defense_player", "adj_usg_rank"
     )
@@ -99,7 +100,7 @@ def usage_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def versatility_percentile(spark: SparkSession, root: str) -> DataFrame:
     """Ascending mean-rank percentile of the masked versatility score within each season."""
-    m = _metrics(spark, root).select("season", "defense_player", "versatility_score")
+    m = defender_metrics_table(spark, root).select("season", "defense_player", "versatility_score")
     return average_percentile(m, ["season"], "versatility_score", "versatility_score_rank").select(
         "season", "defense_player", "versatility_score_rank"
     )
@@ -107,7 +108,7 @@ def versatility_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def opponent_size_means(spark: SparkSession, root: str) -> DataFrame:
     """Possession-weighted mean height and weight of the opponents each defender guarded."""
-    return _metrics(spark, root).select("season", "defense_player", "height", "weight")
+    return defender_metrics_table(spark, root).select("season", "defense_player", "height", "weight")
 
 
 def stats(spark: SparkSession, root: str) -> DataFrame:

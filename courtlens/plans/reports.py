@@ -39,13 +39,13 @@ def team_defense_profile(spark: SparkSession, root: str) -> DataFrame:
 def top_usage_defenders(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the ten rostered defenders who guarded the most heavily used opponents."""
     players = A.players_table(tables.roster_rows(spark, root))
-    return R.top_rostered(AG._metrics(spark, root), players, "usage_score")
+    return R.top_rostered(AG.defender_metrics_table(spark, root), players, "usage_score")
 
 
 def top_versatile_defenders(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the ten rostered defenders whose opponents spread most evenly over height bands."""
     players = A.players_table(tables.roster_rows(spark, root))
-    return R.top_rostered(AG._metrics(spark, root), players, "versatility_score")
+    return R.top_rostered(AG.defender_metrics_table(spark, root), players, "versatility_score")
 
 
 def most_guarded_opponents(spark: SparkSession, root: str) -> DataFrame:
