@@ -169,3 +169,28 @@ def test_touched_seasons_are_recomputed(spark, tmp_root):
     stats = J.recompute_touched_seasons(spark, touched, sink, roster_df(spark), out)
     assert {r["player"] for r in stats.collect()} == {"Ava", "Bo", "Cy", "Di"}
     assert os.path.isdir(os.path.join(out, "stats", f"season_key={SEASON}"))
+
+
+def test_page_stream_keeps_lowest_success_whatever_the_arrival_order(spark, tmp_root):
+    from tests.test_pages import bio_page, bio_row, h2h_page, h2h_row, page
+
+    landing = os.path.join(tmp_root, "pages")
+    parsed, quarantine, ck = (os.path.join(tmp_root, x) for x in ("parsed", "quarantine", "ck"))
+
+    def land_pages(rows):
+        spark.createDataFrame(rows, schemas.FETCHED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    # Attempt 3 succeeds and lands first; attempt 1 fails and attempt 2
+    # succeeds later, with an earlier timestamp; the bio page comes last.
+    land_pages([page(3, 30, "head_to_head", "100", 3, h2h_page([h2h_row("Third")]), minutes=9)])
+    J.stream_page_attempts(J.pages_stream(spark, landing), parsed, quarantine, ck)
+    land_pages([
+        page(1, 30, "head_to_head", "100", 1, None, "made up failure", minutes=1),
+        page(2, 30, "head_to_head", "100", 2, h2h_page([h2h_row("Second")]), minutes=2),
+    ])
+    J.stream_page_attempts(J.pages_stream(spark, landing), parsed, quarantine, ck)
+    land_pages([page(4, 30, "bio", None, 1, bio_page([bio_row(100, "Def A", "AAA", 25, "6-3", 180)]))])
+    J.stream_page_attempts(J.pages_stream(spark, landing), parsed, quarantine, ck)
+    kept = J.kept_rows(spark, parsed).collect()
+    assert [(r["off_player"], r["def_player"]) for r in kept] == [("Second", "Def A")]
+    assert [r["fetch_id"] for r in spark.read.parquet(quarantine).collect()] == [1]
