@@ -194,3 +194,31 @@ def test_page_stream_keeps_lowest_success_whatever_the_arrival_order(spark, tmp_
     kept = J.kept_rows(spark, parsed).collect()
     assert [(r["off_player"], r["def_player"]) for r in kept] == [("Second", "Def A")]
     assert [r["fetch_id"] for r in spark.read.parquet(quarantine).collect()] == [1]
+
+
+def test_fetch_rate_windows_count_late_attempts_in_their_own_hour(spark, tmp_root):
+    from tests.test_pages import T0, h2h_page, h2h_row, page
+
+    landing = os.path.join(tmp_root, "pages")
+    sink, ck = os.path.join(tmp_root, "rates"), os.path.join(tmp_root, "ck")
+
+    def land_pages(rows):
+        spark.createDataFrame(rows, schemas.FETCHED_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    good = h2h_page([h2h_row("A")])
+    land_pages([page(1, 40, "head_to_head", "1", 1, good, minutes=5),
+                page(2, 40, "head_to_head", "2", 1, None, "made up failure", minutes=70)])
+    J.stream_fetch_rates(J.pages_stream(spark, landing), sink, ck)
+    # Made-up late attempt: stamped three days before the others, landing last.
+    land_pages([page(3, 40, "head_to_head", "3", 1, good, minutes=-3 * 24 * 60 + 10),
+                page(4, 40, "head_to_head", "4", 1, good, minutes=20)])
+    J.stream_fetch_rates(J.pages_stream(spark, landing), sink, ck)
+    got = {r["window_start"]: (r["attempts"], r["successes"], r["errors"]) for r in J.read_fetch_rates(spark, sink).collect()}
+    import datetime as dt
+
+    hour = T0.replace(minute=0)
+    assert got == {
+        hour: (2, 2, 0),
+        hour + dt.timedelta(hours=1): (1, 0, 1),
+        hour - dt.timedelta(days=3): (1, 1, 0),
+    }
