@@ -151,3 +151,27 @@ def test_newer_run_replaces_only_its_defenders(spark):
     )
     out = {(r["slug"], r["off_player"]) for r in P.apply_fetches(stored, s.tagged(), s.chosen, s.starts).collect()}
     assert out == {("100", "New"), ("101", "Keep")}
+
+
+def test_runs_upsert_roster_and_report_team_changes(spark):
+    early = bio_page([bio_row(100, "Def A", "AAA", 25, "6-3", 180), bio_row(101, "Def B", "BBB", 25, "6-4", 190)])
+    late = bio_page([bio_row(100, "Def A", "CCC", 25, "6-3", 181)])
+    rows = [
+        page(1, 50, "bio", None, 1, early, minutes=0),
+        page(2, 50, "head_to_head", "100", 1, h2h_page([h2h_row("X")]), minutes=1),
+        # A later run lists one player with a new team and fetches nothing.
+        page(3, 51, "bio", None, 1, late, minutes=60),
+    ]
+    s = inputs(spark, rows)
+    stored = spark.createDataFrame(
+        [("100", "Def A", "OLD", 24, 75, 170, "2024-25"), ("9", "Other", "ZZZ", 30, 80, 200, "2023-24")],
+        schemas.ROSTER_SCHEMA,
+    )
+    merged = {(r["season"], r["player_url"]): r for r in P.roster_upsert(stored, s.roster, s.starts).collect()}
+    assert set(merged) == {("2024-25", "100"), ("2024-25", "101"), ("2023-24", "9")}
+    assert merged[("2024-25", "100")]["team"] == "CCC" and merged[("2024-25", "100")]["weight"] == 181
+    assert merged[("2024-25", "101")]["team"] == "BBB"
+    changes = [tuple(r) for r in P.roster_team_changes(s.roster, s.starts).collect()]
+    assert changes == [("2024-25", 51, "100", 50, "AAA", "CCC")]
+    audit = {(r["run_id"], r["slug"]): r["outcome"] for r in P.ingest_audit(s.status, s.chosen, s.roster).collect()}
+    assert audit == {(50, "100"): "loaded", (50, "101"): "not_fetched", (51, "100"): "not_fetched"}
