@@ -208,3 +208,20 @@ def test_similarity_in_a_dense_cluster(spark):
             assert sim == pytest.approx(sims[i, j], abs=1e-12)
             assert nb == names[j] or sims[i, names.index(nb)] == pytest.approx(sims[i, j], abs=1e-12)
     assert len(got) == 5 * len(names)
+
+
+def test_regression_without_full_rank_gives_nulls(spark):
+    from courtlens.operators.models import weighted_least_squares
+
+    # Made-up rows: in season "flat" every opponent has the same height, so the
+    # design is not of full rank; in "fit" y follows 1 + 2 * usage - 0.5 * height.
+    rows = [("flat", 1.0 + i, 78.0, 0.5 * i, 1.0 + i) for i in range(6)]
+    rows += [("fit", u, h, 1 + 2 * u - 0.5 * h, w) for u, h, w in
+             [(1.0, 75.0, 1.0), (2.0, 80.0, 2.0), (3.0, 77.0, 1.5), (4.0, 82.0, 3.0), (2.5, 79.0, 1.0)]]
+    df = spark.createDataFrame(rows, "season string, adj_usg double, height_in double, y double, w double")
+    got = {r["season"]: r for r in weighted_least_squares(df, "y", "adj_usg", "height_in", "w").collect()}
+    assert got["flat"]["coef_usage"] is None and got["flat"]["intercept"] is None and got["flat"]["r2"] is None
+    assert got["fit"]["intercept"] == pytest.approx(1.0, abs=1e-8)
+    assert got["fit"]["coef_usage"] == pytest.approx(2.0, abs=1e-9)
+    assert got["fit"]["coef_height"] == pytest.approx(-0.5, abs=1e-9)
+    assert got["fit"]["r2"] == pytest.approx(1.0, abs=1e-9)
