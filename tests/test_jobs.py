@@ -72,3 +72,16 @@ def test_scraper_replaces_only_fresh_defenders(spark, tmp_root):
     assert audit == {"100": "loaded", "101": "failed"}
     resumed = S.run_scraper(spark, pages, stored, roster, os.path.join(tmp_root, "resume"), from_scratch=False)
     assert {(r["slug"], r["off_player"]) for r in resumed["raw"].collect()} == {("100", "Old"), ("101", "Keep")}
+
+
+def test_seasons_without_new_pages_keep_their_stats(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    paged = [r["season"] for r in spark.read.parquet(f"{root}/fetched_pages.parquet").select("season").distinct().collect()]
+    after = S.stats_after_scrape(spark, root).where(~F.col("season").isin(paged))
+    before = AG.stats(spark, root).where(~F.col("season").isin(paged))
+    assert before.count() > 0
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
