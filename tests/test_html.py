@@ -34,3 +34,98 @@ def test_unclosed_table_and_missing_pages():
     assert parse_first_table("<table><tr><td>cut") == (True, [[("td", False, None, "cut")]])
     assert parse_first_table(None) == (False, [])
     assert parse_first_table("") == (False, [])
+
+
+class _Reference:
+    """The same table rules on the standard library's HTML parser, as an independent check."""
+
+    def __init__(self):
+        from html.parser import HTMLParser
+
+        outer = self
+
+        class Parser(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                outer.start(tag, dict(attrs))
+
+            def handle_endtag(self, tag):
+                outer.end(tag)
+
+            def handle_data(self, data):
+                outer.text(data)
+
+        self.parser = Parser(convert_charrefs=True)
+        self.found, self.done, self.depth = False, False, 0
+        self.rows, self.row, self.cell = [], None, None
+
+    def close_cell(self):
+        if self.cell is not None and self.row is not None:
+            self.row.append(self.cell)
+        self.cell = None
+
+    def close_row(self):
+        self.close_cell()
+        if self.row is not None:
+            self.rows.append(self.row)
+        self.row = None
+
+    def start(self, tag, attrs):
+        if self.done:
+            return
+        if tag == "table":
+            self.found = True
+            self.depth += 1
+        elif self.depth == 0:
+            return
+        elif tag == "tr":
+            self.close_row()
+            self.row = []
+        elif tag in ("td", "th"):
+            self.close_cell()
+            if self.row is None:
+                self.row = []
+            self.cell = [tag, False, None, []]
+        elif tag == "a" and self.cell is not None and not self.cell[1]:
+            self.cell[1], self.cell[2] = True, attrs.get("href")
+
+    def end(self, tag):
+        if self.done or self.depth == 0:
+            return
+        if tag == "table":
+            self.depth -= 1
+            if self.depth == 0:
+                self.close_row()
+                self.done = True
+        elif tag == "tr":
+            self.close_row()
+        elif tag in ("td", "th"):
+            self.close_cell()
+
+    def text(self, data):
+        if self.cell is not None and not self.done:
+            self.cell[3].append(data)
+
+    def read(self, html):
+        if html is None:
+            return False, []
+        self.parser.feed(html)
+        self.parser.close()
+        if not self.done:
+            self.close_row()
+        rows = [[(c[0], c[1], c[2], " ".join(p.strip() for p in c[3] if p.strip()) or None) for c in r]
+                for r in self.rows]
+        return self.found, rows
+
+
+def test_reader_matches_the_standard_parser_on_stored_pages():
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_root
+
+    checked = 0
+    for scale in ("sf0.001", "odd"):
+        pages = pq.read_table(f"{data_root(scale)}/fetched_pages.parquet", columns=["html"]).column("html").to_pylist()
+        for html in pages:
+            assert parse_first_table(html) == _Reference().read(html)
+            checked += 1
+    assert checked > 100
