@@ -19,7 +19,6 @@ PAGERANK_TOL = 1e-8
 PAGERANK_MAX_ROUNDS = 300
 # Power-iteration steps chained between two checkpoints and convergence checks.
 STEPS_PER_CHECKPOINT = 4
-COMPONENTS_MAX_ROUNDS = 200
 
 
 def nodes(raw: DataFrame) -> DataFrame:
@@ -39,35 +38,42 @@ def undirected_edges(raw: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(raw: DataFrame, max_rounds: int = COMPONENTS_MAX_ROUNDS) -> DataFrame:
-    """Per season and name: the smallest name of its connected group and the group's size.
+def spread_labels(edges: DataFrame, labels: DataFrame, by: list[str]) -> DataFrame:
+    """Give every node the smallest label of its connected group.
 
-    Min-label propagation with shortcutting: each round every node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, which halves chain lengths; rounds stop when no label changes.
+    ``edges`` has columns a and b (each edge in both directions), ``labels`` has
+    name and label, both besides the columns ``by`` that keep graphs apart.
+    Each round a node takes the smallest label among itself and its neighbours,
+    then the label of its label, which halves chain lengths; it ends when no
+    label changes.
     """
-    edges = undirected_edges(raw).checkpoint(eager=True)
-    labels = nodes(raw).select("season", "name", F.col("name").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("name", "a"), ["season", "a"]).select(
-            "season", F.col("b").alias("name"), "label", F.lit(None).cast("string").alias("_old")
+    edges = edges.checkpoint(eager=True)
+    while True:
+        offered = edges.join(labels.withColumnRenamed("name", "a"), [*by, "a"]).select(
+            *by, F.col("b").alias("name"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
-        own = labels.select("season", "name", "label", F.col("label").alias("_old"))
+        own = labels.select(*by, "name", "label", F.col("label").alias("_old"))
         best = (
             own.unionByName(offered)
-            .groupBy("season", "name")
+            .groupBy(*by, "name")
             .agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
         )
         jumped = best.join(
-            best.select("season", F.col("name").alias("label"), F.col("label").alias("_ll")),
-            ["season", "label"],
+            best.select(*by, F.col("name").alias("label"), F.col("label").alias("_ll")),
+            [*by, "label"],
             "left",
         ).select(
-            "season", "name", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old"
+            *by, "name", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old"
         ).withColumn("_changed", F.col("label") != F.col("_old")).checkpoint(eager=True)
-        labels = jumped.select("season", "name", "label")
-        if jumped.where("_changed").limit(1).count() == 0:
-            break
+        labels = jumped.select(*by, "name", "label")
+        if jumped.where("_changed").isEmpty():
+            return labels
+
+
+def connected_components(raw: DataFrame) -> DataFrame:
+    """Per season and name: the smallest name of its connected group and the group's size."""
+    names = nodes(raw).select("season", "name", F.col("name").alias("label")).checkpoint(eager=True)
+    labels = spread_labels(undirected_edges(raw), names, ["season"])
     sizes = labels.groupBy("season", "label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["season", "label"]).select(
         "season", "name", F.col("label").alias("component"), "size"
