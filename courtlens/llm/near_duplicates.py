@@ -11,9 +11,10 @@ if their sizes and the shingle's places in both still allow enough overlap, once
 for each pair.
 
 Large groups don't turn into all their pairs: sets with equal shingles count as
-one, and each round compares the members of a shingle with one pivot only and
-leaves out sets that are already connected.  When pivots find nothing new, the
-pairs still between different groups are compared, so no link is lost.
+one, and each turn compares the members of a shingle with one pivot only and
+leaves out sets that are already connected.  Once few pairs between different
+groups are left, or pivots find nothing new, all of those are compared, so no link
+is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from courtlens.session import checkpoint_dir
 SHINGLE = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
+# Pivots go on while the pairs left to compare outnumber the shingles' members by more than this.
+PAIRS_PER_ROW = 4
 
 
 def shingle_sets(texts: pa.LargeStringArray) -> list[np.ndarray]:
@@ -105,9 +108,12 @@ def prefixes(docs: DataFrame) -> DataFrame:
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pool = docs.select("text").mapInArrow(_pools, "key long, set_id long, n long, pool long").repartition(slots, "key")
+    # All columns are used on both sides of the join, so that both read one shuffle of the pools.
     shared = (
-        pool.groupBy("key").agg(F.count("*").alias("uses"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-        .where("a != b").select("key", "uses")
+        pool.groupBy("key").agg(
+            F.count("*").alias("uses"), F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"), F.max("pool").alias("pool")
+        )
+        .where("a != b and n > 0 and pool >= 0").select("key", "uses")
     )
     rows = pool.join(shared.hint("shuffle_hash"), "key").groupBy("key", "set_id").agg(
         *[F.first(c).alias(c) for c in ("n", "pool", "uses")]
@@ -171,12 +177,12 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     )
     groups = keys.select("set_id", F.col("set_id").alias("group")).distinct().checkpoint()
     links = tried = None
-    pivots, turn = True, 0
+    turn = 0
     while True:
         turn += 1
-        rows = keys.join(groups, "set_id")
-        pairs = _pivot_pairs(rows, turn) if pivots else _pairs_between_groups(rows)
-        pairs = pairs.distinct()
+        rows = keys.join(groups, "set_id").checkpoint()
+        last = few_pairs_left(rows) or (turn > 1 and not found)
+        pairs = (_pairs_between_groups(rows) if last else _pivot_pairs(rows, turn)).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         compared = (
@@ -186,20 +192,24 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         )
         tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
         new = compared.where("linked").select("a", "b")
-        if new.isEmpty():
-            if not pivots:
-                return groups
-            pivots = False
-            continue
-        links = new if links is None else links.unionByName(new)
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        groups = spread_labels(both, groups.withColumnsRenamed({"set_id": "name", "group": "label"}), []).select(
-            F.col("name").alias("set_id"), F.col("label").alias("group")
-        )
-        if not pivots:
+        found = not new.isEmpty()
+        if found:
+            links = new if links is None else links.unionByName(new)
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            groups = spread_labels(both, groups.withColumnsRenamed({"set_id": "name", "group": "label"}), []).select(
+                F.col("name").alias("set_id"), F.col("label").alias("group")
+            )
+        if last:
             return groups
 
 
+def few_pairs_left(rows: DataFrame) -> bool:
+    """Whether the pairs of sets that share a shingle but no group are at most ``PAIRS_PER_ROW`` for each row."""
+    sizes = rows.groupBy("key", "group").count().groupBy("key").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
+    total, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()
+    return (pairs or 0) <= PAIRS_PER_ROW * (total or 0)
+
+
 def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
     """Pairs of each shingle's pivot with its members outside the pivot's group.
 
