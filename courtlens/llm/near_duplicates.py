@@ -13,8 +13,8 @@ for each pair.
 Large groups don't turn into all their pairs: sets with equal shingles count as
 one, and each turn compares the members of a shingle with one pivot only and
 leaves out sets that are already connected.  Once few pairs between different
-groups are left, or pivots find nothing new, all of those are compared, so no link
-is lost.
+groups are left, or under a tenth of the comparisons with pivots find a link, all of
+those are compared, so no link is lost.
 """
 
 from __future__ import annotations
@@ -103,8 +103,9 @@ def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def prefixes(docs: DataFrame) -> DataFrame:
     """Rows (key, set_id, n, place) of prefix shingles that at least two sets have.
 
-    ``place`` is the shingle's place in its set in the common order, or null
-    where the set is too small for it to be known.
+    ``place`` holds the shingle's place in its set in the common order and its
+    rank among those that other sets have; it is null where the set is too small
+    for them to be known.
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pool = docs.select("text").mapInArrow(_pools, "key long, set_id long, n long, pool long").repartition(slots, "key")
@@ -123,20 +124,21 @@ def prefixes(docs: DataFrame) -> DataFrame:
         "place", F.col("rank") + F.col("pool") - F.count("*").over(Window.partitionBy("set_id"))
     )
     size = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    kept = ranked.where((F.col("pool") == 0) | (F.col("place") <= size)).select(
-        "key", "set_id", "n", F.when(F.col("pool") > 0, F.col("place")).alias("place")
+    known = F.struct("place", "rank")
+    return ranked.where((F.col("pool") == 0) | (F.col("place") <= size)).select(
+        "key", "set_id", "n", F.when(F.col("pool") > 0, known).alias("place")
     )
-    return kept
 
 
 def may_link(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
     """Length, positional and suffix filter for two sets that share a shingle.
 
     What they share lies before the shingle, is it, or lies after it; neither
-    part can be larger than in the set that has less there.
+    part can be larger than in the set that has less there.  Shingles that no
+    other set has come first in the order and can't be shared.
     """
     needed = PERCENT * (n + other_n) / (100 + PERCENT)
-    overlap = F.least(place, other_place) + F.least(n - place, other_n - other_place)
+    overlap = F.least(place["rank"], other_place["rank"]) + F.least(n - place["place"], other_n - other_place["place"])
     lengths = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * PERCENT
     return lengths & (F.coalesce(overlap, F.least(n, other_n)) >= needed - 1e-6)
 
@@ -165,9 +167,15 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``members`` doc_id, n_shingles and set_id.
     """
-    keys = prefixes(docs).checkpoint()
+    # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
+    # each is listed in its own and the next.
+    band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
+    keys = prefixes(docs).withColumn("band", F.explode(F.array(band, band + 1))).select(
+        F.xxhash64("key", "band").alias("key"), "set_id", "n", "place"
+    ).checkpoint()
     crowded = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
-    keys = keys.join(crowded, "key").checkpoint()
+    keys = keys.join(crowded, "key")
+    keys = keys.join(keys.groupBy("set_id").agg(F.count("*").alias("met")), "set_id").checkpoint()
     chosen = keys.select("set_id").distinct().join(
         members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"
     ).select("doc_id").checkpoint()
@@ -177,11 +185,11 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     )
     groups = keys.select("set_id", F.col("set_id").alias("group")).distinct().checkpoint()
     links = tried = None
-    turn = 0
+    turn = found = tried_now = 0
     while True:
         turn += 1
         rows = keys.join(groups, "set_id").checkpoint()
-        last = few_pairs_left(rows) or (turn > 1 and not found)
+        last = 10 * found < tried_now or few_pairs_left(rows)
         pairs = (_pairs_between_groups(rows) if last else _pivot_pairs(rows, turn)).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -192,7 +200,7 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         )
         tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
         new = compared.where("linked").select("a", "b")
-        found = not new.isEmpty()
+        found, tried_now = new.count(), compared.count()
         if found:
             links = new if links is None else links.unionByName(new)
             both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -213,10 +221,12 @@ def few_pairs_left(rows: DataFrame) -> bool:
 def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
     """Pairs of each shingle's pivot with its members outside the pivot's group.
 
-    The pivot is the first member in an order that changes with each turn and is
-    the same for all shingles, so sets that share many of them get few pivots.
+    The order that decides on pivots is the same for all shingles, so sets that
+    share many of them get few pivots.  First come sets that meet others on most
+    shingles: an original does so more often than its edited copies, each of which
+    has rare shingles of its own.  Later turns shuffle.
     """
-    order = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("o"), "set_id", "n", "place", "group")
+    order = F.struct((-F.col("met") if turn == 1 else F.xxhash64("set_id", F.lit(turn))).alias("o"), "set_id", "n", "place", "group")
     first = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("p")).where("low != high")
     pairs = rows.join(first, "key").where(
         (F.col("group") != F.col("p.group")) & may_link(F.col("n"), F.col("place"), F.col("p.n"), F.col("p.place"))
