@@ -2,8 +2,8 @@
 
 A rolling hash over the bytes cuts every text where its last few bytes say so,
 so a passage that many documents share is cut alike in all of them.  Each
-different chunk is encoded once for a task (as long as its bounded store holds
-it) and then reused.  Tokens next to a cut may differ from those of the whole
+different chunk is encoded once in a worker process (as long as its bounded store
+holds it) and then reused.  Tokens next to a cut may differ from those of the whole
 text.  They are repaired: the text around the cut is encoded again, out to the
 nearest places on both sides where a word ends before white space; there every
 encoding has a token boundary, and the token lengths must agree with it, else
@@ -29,8 +29,8 @@ from courtlens.llm.words import blocks
 HASHED = 16
 MEAN_CHUNK = 2048
 LEAST_CHUNK = 512
-# Bytes of chunks that a task keeps for reuse.
-KEPT_BYTES = 24 << 20
+# Bytes of chunks that a worker keeps for reuse.
+KEPT_BYTES = 8 << 20
 
 _VALUES = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 # How byte-level vocabularies of this kind cut a text into words before merging.
@@ -134,6 +134,18 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")
 
 
+_codecs: dict[int, Codec] = {}
+
+
+def codec_of(vocabulary: str) -> Codec:
+    """The worker process's one codec for a vocabulary."""
+    key = hash(vocabulary)
+    if key not in _codecs:
+        _codecs.clear()
+        _codecs[key] = Codec(vocabulary)
+    return _codecs[key]
+
+
 def bpe_encode(text: Column, vocabulary: str) -> Column:
     """Column ``array<int>``: token ids of each whole text; null and empty texts have none.
 
@@ -143,7 +155,7 @@ def bpe_encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
+        codec = codec_of(vocabulary)
         for batch in batches:
             out = []
             for block in blocks(batch):
@@ -160,7 +172,7 @@ def bpe_decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
+        codec = codec_of(vocabulary)
         for batch in batches:
             yield pa.array([None if not x.is_valid else codec.decode(x.values.to_numpy(zero_copy_only=False)) for x in batch], pa.string())
 
