@@ -16,7 +16,6 @@ DAMPING = 0.85
 # error left is then at most about damping / (1 - damping) times that (under
 # 1e-7 relative).
 PAGERANK_TOL = 1e-8
-PAGERANK_MAX_ROUNDS = 300
 # Power-iteration steps chained between two checkpoints and convergence checks.
 STEPS_PER_CHECKPOINT = 4
 
@@ -84,7 +83,6 @@ def pagerank(
     raw: DataFrame,
     damping: float = DAMPING,
     tol: float = PAGERANK_TOL,
-    max_rounds: int = PAGERANK_MAX_ROUNDS,
 ) -> DataFrame:
     """Per season, PageRank over defender -> opponent edges weighted by possessions.
 
@@ -116,12 +114,10 @@ def pagerank(
     # The rank table carries each node's facts (season size, whether it has
     # out-edges), so a step needs no join back to the node table.
     ranks = base.withColumn("rank", F.lit(1.0) / F.col("_n")).checkpoint(eager=True)
-    done = 0
-    while done < max_rounds:
+    while True:
         previous = ranks
-        for _ in range(min(STEPS_PER_CHECKPOINT, max_rounds - done)):
+        for _ in range(STEPS_PER_CHECKPOINT):
             ranks = _pagerank_step(ranks, edges, damping)
-            done += 1
         ranks = ranks.checkpoint(eager=True)
         delta = (
             ranks.join(previous.select("season", "name", F.col("rank").alias("_old")), ["season", "name"])
@@ -129,8 +125,7 @@ def pagerank(
             .first()["d"]
         )
         if delta is None or delta < tol:
-            break
-    return ranks.select("season", "name", "rank")
+            return ranks.select("season", "name", "rank")
 
 
 def _pagerank_step(ranks: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
