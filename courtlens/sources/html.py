@@ -58,10 +58,11 @@ RECORD_HEADERS = [
 _WS = re.compile(r"\s+")
 
 
-# A comment, a tag (closing slash, name, attributes with quoted values), a
-# run of text, or a stray "<".
+# A comment, a script or style with all it holds, a tag (closing slash, name,
+# attributes; quotes count only after "="), a run of text, or a stray "<".
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][A-Za-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+)|<",
+    r"<!--.*?(?:-->|\Z)|<(?:(?i:script)\b.*?(?:</(?i:script)[^>]*>|\Z)|(?i:style)\b.*?(?:</(?i:style)[^>]*>|\Z))"
+    r"|<(/?)([A-Za-z][A-Za-z0-9]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|([^<]+)|<",
     re.S,
 )
 _HREF = re.compile(r"""(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -259,23 +260,7 @@ def table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     kept = [pages.schema[c] for c in keep]
     schema = T.StructType(kept + PARSED_ROW_SCHEMA.fields)
-    return spread(pages.select(*dict.fromkeys(keep + ["html"]))).mapInPandas(_parser(keep), schema)
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster before the per-page parse.
-
-    A pages table stored as a few large row groups reads as a few partitions,
-    which would parse every page in a few tasks.  When there are fewer
-    partitions than task slots, rows are dealt round-robin (retry-safe) to one
-    partition per slot.  Streaming inputs are left as they arrive.
-    """
-    if pages.isStreaming:
-        return pages
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= slots:
-        return pages
-    return pages.repartition(slots)
+    return pages.select(*dict.fromkeys(keep + ["html"])).mapInPandas(_parser(keep), schema)
 
 
 def td_slots() -> F.Column:

@@ -30,6 +30,14 @@ def test_stray_angle_bracket_stays_in_the_text():
     ]
 
 
+def test_scripts_and_stray_quotes_hold_no_markup():
+    page = (
+        "<script>var t = '<table><tr><td>no</td></tr></table>';</script><style>td > a { }</style>"
+        "<table><tr><td class=o'neil>one</td><td title='a > b'>two</td></tr></table>"
+    )
+    assert cells(page) == [[("td", False, None, "one"), ("td", False, None, "two")]]
+
+
 def test_unclosed_table_and_missing_pages():
     assert parse_first_table("<table><tr><td>cut") == (True, [[("td", False, None, "cut")]])
     assert parse_first_table(None) == (False, [])
