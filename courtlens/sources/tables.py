@@ -14,18 +14,8 @@ from courtlens import schemas
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``, spread over all task slots when it reads as too few splits.
-
-    A table stored as one large row group reads as one split, which would run
-    every row-level expression of the first stage in a single task.  Then the
-    rows are dealt round-robin (retry-safe) to one partition per slot; a table
-    that already reads as many splits is left alone.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    """Read ``<root>/<name>.parquet``, a file or a folder of part files."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def roster_rows(spark: SparkSession, root: str) -> DataFrame:
