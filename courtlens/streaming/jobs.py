@@ -123,8 +123,11 @@ def latest_version(spark: SparkSession, sink: str, before: int | None = None) ->
     """The newest complete version folder of a versioned sink (optionally older than ``before``)."""
     try:
         versions = spark.read.parquet(sink).select("version").distinct()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Nothing has been written yet; any other failure must not pass for that.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     if before is not None:
         versions = versions.where(F.col("version") < before)
     # At most one row per micro-batch ever run: a bounded list.

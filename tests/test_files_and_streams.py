@@ -11,8 +11,11 @@ import pytest
 
 from courtlens import schemas
 from courtlens.operators import aggregate as A
-from courtlens.sources import csv_layer
+from courtlens.plans import streams
+from courtlens.sources import csv_layer, tables
+from courtlens.sources.sinks import read_season_csv, write_season_csv
 from courtlens.streaming import jobs as J
+from tests.conftest import data_root
 
 
 def row(off, defender, season, slug, poss="1.0", clock="1:00", fga=1):
@@ -222,3 +225,16 @@ def test_fetch_rate_windows_count_late_attempts_in_their_own_hour(spark, tmp_roo
         hour + dt.timedelta(hours=1): (1, 0, 1),
         hour - dt.timedelta(days=3): (1, 1, 0),
     }
+
+
+def test_season_files_keep_spaces_around_names(spark, tmp_root):
+    rows = spark.createDataFrame([(" Al Bo ", "2019-20")], "player string, season string")
+    write_season_csv(rows, f"{tmp_root}/season")
+    assert read_season_csv(spark, f"{tmp_root}/season", rows.schema).collect() == rows.collect()
+
+
+def test_streams_read_a_table_stored_as_part_files(spark, tmp_root):
+    root = data_root("sf0.001")
+    tables.matchup_rows(spark, root).repartition(3).write.parquet(f"{tmp_root}/matchup_rows.parquet")
+    one, many = (streams.stream_defender_possessions(spark, r) for r in (root, tmp_root))
+    assert sorted(one.collect()) == sorted(many.collect())
