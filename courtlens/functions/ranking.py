@@ -63,12 +63,11 @@ def percentile_table(
     )
     if buckets > 1:
         fractions = [i / buckets for i in range(1, buckets)]
-        # One row per group with an array of at most buckets - 1 cut points,
-        # so the broadcast is bounded by the number of groups.
+        # One row per group with an array of at most buckets - 1 cut points.
         cuts = counted.groupBy(*keys).agg(
             F.percentile_approx("_v", fractions, 2 * buckets).alias("_cuts")
         )
-        counted = counted.join(F.broadcast(cuts), group_cols).withColumn(
+        counted = counted.join(cuts, group_cols).withColumn(
             "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
         ).drop("_cuts")
     else:

@@ -29,7 +29,7 @@ def parse_lines(log: DataFrame) -> DataFrame:
         "log_name",
         "line_no",
         F.regexp_extract("line", LINE_RE, 1).alias("level"),
-        F.to_timestamp(F.regexp_extract("line", LINE_RE, 2), "yyyy-MM-dd HH:mm:ss,SSS").alias("logged_at"),
+        F.try_to_timestamp(F.regexp_extract("line", LINE_RE, 2), F.lit("yyyy-MM-dd HH:mm:ss,SSS")).alias("logged_at"),
         msg.alias("message"),
     )
     m = F.col("message")

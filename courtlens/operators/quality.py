@@ -78,7 +78,7 @@ def validation_reasons(raw: DataFrame) -> F.Column:
         ("fg3m_gt_fg3a", col("fg3m") > col("fg3a")),
         ("fg3a_gt_fga", col("fg3a") > col("fga")),
         ("ftm_gt_fta", col("ftm") > col("fta")),
-        ("pts_mismatch", col("pts") != 2 * col("fgm") + col("fg3m") + col("ftm")),
+        ("pts_mismatch", col("pts") != 2 * col("fgm").cast("bigint") + col("fg3m") + col("ftm")),
         ("self_matchup", col("off_player") == col("def_player")),
         ("bad_clock", C.clock_to_seconds("matchup_min").isNull()),
         ("null_defender", col("def_player").isNull()),
