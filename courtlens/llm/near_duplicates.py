@@ -13,13 +13,16 @@ for each pair.
 Large groups don't turn into all their pairs: sets with equal shingles count as
 one, and each turn compares the members of a shingle with one pivot only and
 leaves out sets that are already connected.  Once few pairs between different
-groups are left, or under a tenth of the comparisons with pivots find a link, all of
-those are compared, so no link is lost.
+groups are left, or under a tenth of the comparisons with pivots find a link, the
+rest is compared in blocks, so no link is lost.  A block holds sets that have their
+most frequent shingle in common, up to a fixed size.  Sets travel once for each two
+blocks that meet, not once for each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,10 @@ SHINGLE = 5
 PERCENT = 75
 # Pivots go on while the pairs left to compare outnumber the shingles' members by more than this.
 PAIRS_PER_ROW = 4
+# Shingles in a block of sets, about; a larger set is a block of its own.
+BLOCK = 250_000
+# Cells of the tables that count what the sets of two blocks share.
+CELLS = 4_000_000
 
 
 def shingle_sets(texts: pa.LargeStringArray) -> list[np.ndarray]:
@@ -101,11 +108,13 @@ def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """Rows (key, set_id, n, place) of prefix shingles that at least two sets have.
+    """Rows (key, set_id, bounds) of prefix shingles that at least two sets have.
 
-    ``place`` holds the shingle's place in its set in the common order and its
-    rank among those that other sets have; it is null where the set is too small
-    for them to be known.
+    ``bounds`` limits what the set can share with another one that has the
+    shingle: its size (``least`` and ``most``, here equal), how many shingles up
+    to this one other sets have too (``rank``), and how many come after it
+    (``rest``).  Where the set is too small for the last two to be known, they
+    are its size.
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pool = docs.select("text").mapInArrow(_pools, "key long, set_id long, n long, pool long").repartition(slots, "key")
@@ -124,23 +133,31 @@ def prefixes(docs: DataFrame) -> DataFrame:
         "place", F.col("rank") + F.col("pool") - F.count("*").over(Window.partitionBy("set_id"))
     )
     size = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    known = F.struct("place", "rank")
-    return ranked.where((F.col("pool") == 0) | (F.col("place") <= size)).select(
-        "key", "set_id", "n", F.when(F.col("pool") > 0, known).alias("place")
+    known = F.col("pool") > 0
+    return ranked.where(~known | (F.col("place") <= size)).select(
+        "key", "set_id",
+        F.struct(
+            F.col("n").alias("least"), F.col("n").alias("most"),
+            F.when(known, F.col("rank").cast("long")).otherwise(F.col("n")).alias("rank"),
+            F.when(known, F.col("n") - F.col("place")).otherwise(F.col("n")).alias("rest"),
+        ).alias("bounds"),
     )
 
 
-def may_link(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
-    """Length, positional and suffix filter for two sets that share a shingle.
+def may_link(one: Column, other: Column) -> Column:
+    """Length, positional and suffix filter for two sets, or two blocks of sets, that share a shingle.
 
     What they share lies before the shingle, is it, or lies after it; neither
     part can be larger than in the set that has less there.  Shingles that no
     other set has come first in the order and can't be shared.
     """
-    needed = PERCENT * (n + other_n) / (100 + PERCENT)
-    overlap = F.least(place["rank"], other_place["rank"]) + F.least(n - place["place"], other_n - other_place["place"])
-    lengths = F.least(n, other_n) * 100 >= F.greatest(n, other_n) * PERCENT
-    return lengths & (F.coalesce(overlap, F.least(n, other_n)) >= needed - 1e-6)
+    needed = PERCENT * (one["least"] + other["least"]) / (100 + PERCENT)
+    parts = F.least(one["rank"], other["rank"]) + F.least(one["rest"], other["rest"])
+    return F.least(parts, one["most"], other["most"]) >= needed - 1e-6
+
+
+def similar(shared: np.ndarray, n: np.ndarray, other_n: np.ndarray) -> np.ndarray:
+    return 100 * shared >= PERCENT * (n + other_n - shared)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -148,11 +165,62 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left, right, strict=True):
         a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * both >= PERCENT * (len(a) + len(b) - both))
+        out.append(similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)))
     return pa.array(out, pa.bool_())
 
 
+def incidence(sets: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """Table with 1 where a set (row) has one of the sorted ``shingles`` (column)."""
+    hashes, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.searchsorted(shingles, hashes) % len(shingles)
+    has = shingles[column] == hashes
+    table = np.zeros((len(sets), len(shingles)), np.float32)
+    table[row[has], column[has]] = 1
+    return table
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    if len(left) == len(right) == 1:
+        return np.array([[len(np.intersect1d(left[0], right[0], assume_unique=True))]])
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.int64)
+    width = max(1, CELLS // (len(left) + len(right)))
+    for at in range(0, len(both), width):
+        some = both[at : at + width]
+        counts += (incidence(left, some) @ incidence(right, some).T).astype(np.int64)
+    return counts
+
+
+def least_connected(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``names`` the least one that links between places ``a`` and ``b`` reach."""
+    while True:
+        low, before = np.minimum(names[a], names[b]), names
+        names = names.copy()
+        np.minimum.at(names, a, low)
+        np.minimum.at(names, b, low)
+        if (names == before).all():
+            return names
+
+
+def _compared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (a, b) that connect the same sets as all links between two blocks do.
+
+    Takes rows (x, y, block, set_id, hashes), those of two blocks x and y on end.
+    """
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for (x, y), members in groupby(rows, lambda row: row[:2]):
+        _, _, blocks_of, names, hashes = zip(*members, strict=True)
+        blocks_of, names, sets = np.array(blocks_of), np.array(names), [np.frombuffer(h, np.uint64) for h in hashes]
+        sizes = np.array([len(s) for s in sets])
+        left, right = np.flatnonzero(blocks_of == x), np.flatnonzero(blocks_of == y)
+        shared = shared_counts([sets[k] for k in left], [sets[k] for k in right])
+        a, b = np.nonzero(similar(shared, sizes[left][:, None], sizes[right]))
+        least = least_connected(names, left[a], right[b])
+        if (least != names).any():
+            yield pa.RecordBatch.from_arrays([pa.array(c[least != names], pa.int64()) for c in (names, least)], ["a", "b"])
+
+
 def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(0)):
@@ -169,13 +237,14 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
     # each is listed in its own and the next.
-    band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)))
+    band = F.floor(F.log("bounds.most") / F.log(F.lit(100 / PERCENT)))
     keys = prefixes(docs).withColumn("band", F.explode(F.array(band, band + 1))).select(
-        F.xxhash64("key", "band").alias("key"), "set_id", "n", "place"
+        F.xxhash64("key", "band").alias("key"), "set_id", "bounds"
     ).checkpoint()
-    crowded = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1").select("key")
-    keys = keys.join(crowded, "key")
-    keys = keys.join(keys.groupBy("set_id").agg(F.count("*").alias("met")), "set_id").checkpoint()
+    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key")
+    keys = keys.join(
+        keys.groupBy("set_id").agg(F.count("*").alias("met"), F.max(F.struct("sets", "key"))["key"].alias("anchor")), "set_id"
+    ).drop("sets").checkpoint()
     chosen = keys.select("set_id").distinct().join(
         members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"
     ).select("doc_id").checkpoint()
@@ -184,23 +253,23 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         .mapInArrow(_stored_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]).checkpoint()
     )
     groups = keys.select("set_id", F.col("set_id").alias("group")).distinct().checkpoint()
-    links = tried = None
-    turn = found = tried_now = 0
+    links = None
+    turn = found = tried = 0
     while True:
         turn += 1
         rows = keys.join(groups, "set_id").checkpoint()
-        last = 10 * found < tried_now or few_pairs_left(rows)
-        pairs = (_pairs_between_groups(rows) if last else _pivot_pairs(rows, turn)).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        compared = (
-            pairs.join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
-            .select("a", "b", _similar("left", "right").alias("linked")).checkpoint()
-        )
-        tried = compared.select("a", "b") if tried is None else tried.unionByName(compared.select("a", "b"))
-        new = compared.where("linked").select("a", "b")
-        found, tried_now = new.count(), compared.count()
+        last = 10 * found < tried or few_pairs_left(rows)
+        if last:
+            new = _links_between_blocks(rows, sets).checkpoint()
+        else:
+            compared = (
+                _pivot_pairs(rows, turn).distinct()
+                .join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a")
+                .join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
+                .select("a", "b", _similar("left", "right").alias("linked")).checkpoint()
+            )
+            new, tried = compared.where("linked").select("a", "b"), compared.count()
+        found = new.count()
         if found:
             links = new if links is None else links.unionByName(new)
             both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -226,24 +295,37 @@ def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
     shingles: an original does so more often than its edited copies, each of which
     has rare shingles of its own.  Later turns shuffle.
     """
-    order = F.struct((-F.col("met") if turn == 1 else F.xxhash64("set_id", F.lit(turn))).alias("o"), "set_id", "n", "place", "group")
+    order = F.struct((-F.col("met") if turn == 1 else F.xxhash64("set_id", F.lit(turn))).alias("o"), "set_id", "bounds", "group")
     first = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("p")).where("low != high")
     pairs = rows.join(first, "key").where(
-        (F.col("group") != F.col("p.group")) & may_link(F.col("n"), F.col("place"), F.col("p.n"), F.col("p.place"))
+        (F.col("group") != F.col("p.group")) & may_link(F.col("bounds"), F.col("p.bounds"))
     )
     return pairs.select(F.least("set_id", "p.set_id").alias("a"), F.greatest("set_id", "p.set_id").alias("b"))
 
 
-def _pairs_between_groups(rows: DataFrame) -> DataFrame:
-    """All pairs that share a shingle, may link and aren't connected yet."""
-    present = rows.select("key", "group").distinct()
-    meeting = present.join(present.withColumnRenamed("group", "group2"), "key").where("group < group2")
-    left = rows.select("key", "group", F.col("set_id").alias("x"), F.col("n").alias("nx"), F.col("place").alias("px"))
-    right = rows.select("key", F.col("group").alias("group2"), F.col("set_id").alias("y"), F.col("n").alias("ny"), F.col("place").alias("py"))
-    pairs = meeting.join(left, ["key", "group"]).join(right, ["key", "group2"]).where(
-        may_link(F.col("nx"), F.col("px"), F.col("ny"), F.col("py"))
+def _links_between_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (a, b) that connect what links do among all sets that share a shingle and aren't connected yet."""
+    anchors = rows.select("set_id", "anchor", F.col("bounds.most").alias("n")).distinct()
+    parts = anchors.groupBy("anchor").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
+    blocks_of = anchors.join(parts, "anchor").select(
+        "set_id", F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
+    )
+    rows = rows.join(blocks_of, "set_id").select("key", "set_id", "bounds", "group", "block").checkpoint()
+    bounds = F.struct(
+        F.min("bounds.least").alias("least"), *[F.max(f"bounds.{c}").alias(c) for c in ("most", "rank", "rest")]
+    )
+    present = rows.groupBy("key", "block").agg(bounds.alias("bounds"), F.min("group").alias("low"), F.max("group").alias("high"))
+    x, y = present.alias("x"), present.alias("y")
+    apart = F.least("x.low", "y.low") != F.greatest("x.high", "y.high")
+    meeting = x.join(y, F.col("x.key") == F.col("y.key")).where(
+        (F.col("x.block") <= F.col("y.block")) & apart & may_link(F.col("x.bounds"), F.col("y.bounds"))
+    ).select("x.key", F.col("x.block").alias("x"), F.col("y.block").alias("y"))
+    return (
+        meeting.withColumn("block", F.explode(F.array_distinct(F.array("x", "y"))))
+        .join(rows.select("key", "block", "set_id"), ["key", "block"]).select("x", "y", "block", "set_id").distinct()
+        .join(sets, "set_id").select("x", "y", "block", "set_id", "hashes")
+        .repartition("x", "y").sortWithinPartitions("x", "y").mapInArrow(_compared_blocks, "a long, b long")
     )
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

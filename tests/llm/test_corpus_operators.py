@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,9 +153,17 @@ def test_near_duplicates_equal_all_pairs(spark, root):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected
 
 
-@pytest.mark.parametrize("pairs_per_row", [0, 4])
-def test_edited_copies_of_one_original(spark, monkeypatch, pairs_per_row):
+def test_shared_counts_in_narrow_tables(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELLS", 60)
+    rng = np.random.default_rng(5)
+    left, right = ([np.unique(rng.integers(0, 90, rng.integers(1, 60))).astype(np.uint64) for _ in range(k)] for k in (7, 5))
+    assert near_duplicates.shared_counts(left, right).tolist() == [[len(set(a) & set(b)) for b in right] for a in left]
+
+
+@pytest.mark.parametrize("pairs_per_row, block", [(0, 250_000), (4, 250_000), (10_000, 300)])
+def test_edited_copies_of_one_original(spark, monkeypatch, pairs_per_row, block):
     monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rng, words = random.Random(9), [f"w{k}" for k in range(60)]
     texts = {0: " ".join(words)}
     for key in range(1, 60):
