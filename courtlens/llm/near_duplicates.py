@@ -238,26 +238,28 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
     # each is listed in its own and the next.
     band = F.floor(F.log("bounds.most") / F.log(F.lit(100 / PERCENT)))
+    # Stored by key, so that what follows groups and joins them in place.
+    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = prefixes(docs).withColumn("band", F.explode(F.array(band, band + 1))).select(
         F.xxhash64("key", "band").alias("key"), "set_id", "bounds"
+    ).repartition(slots, "key").checkpoint()
+    traits = in_blocks(
+        keys.join(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key").groupBy("set_id").agg(
+            F.count("*").alias("met"), F.max("bounds.most").alias("n"), F.max(F.struct("sets", "key"))["key"].alias("anchor")
+        ).checkpoint()
     ).checkpoint()
-    keys = keys.join(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key")
-    keys = keys.join(
-        keys.groupBy("set_id").agg(F.count("*").alias("met"), F.max(F.struct("sets", "key"))["key"].alias("anchor")), "set_id"
-    ).drop("sets").checkpoint()
-    chosen = keys.select("set_id").distinct().join(
-        members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"
-    ).select("doc_id").checkpoint()
+    chosen = traits.join(members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").select("doc_id").checkpoint()
     sets = (
         docs.join(small_side(chosen), "doc_id", "left_semi").select("text")
         .mapInArrow(_stored_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]).checkpoint()
     )
-    groups = keys.select("set_id", F.col("set_id").alias("group")).distinct().checkpoint()
+    groups = traits.select("set_id", F.col("set_id").alias("group"))
+    traits = small_side(traits)
     links = None
     turn = found = tried = 0
     while True:
         turn += 1
-        rows = keys.join(groups, "set_id").checkpoint()
+        rows = keys.join(traits, "set_id").join(small_side(groups), "set_id")
         last = 10 * found < tried or few_pairs_left(rows)
         if last:
             new = _links_between_blocks(rows, sets).checkpoint()
@@ -280,6 +282,13 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
             return groups
 
 
+def in_blocks(sets: DataFrame) -> DataFrame:
+    """Rows (set_id, met, block): sets with one anchor share a block, or several of about ``BLOCK`` shingles."""
+    parts = sets.groupBy("anchor").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts"))
+    return sets.join(parts, "anchor").select("set_id", "met", block.alias("block"))
+
+
 def few_pairs_left(rows: DataFrame) -> bool:
     """Whether the pairs of sets that share a shingle but no group are at most ``PAIRS_PER_ROW`` for each row."""
     sizes = rows.groupBy("key", "group").count().groupBy("key").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
@@ -305,12 +314,6 @@ def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
 
 def _links_between_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (a, b) that connect what links do among all sets that share a shingle and aren't connected yet."""
-    anchors = rows.select("set_id", "anchor", F.col("bounds.most").alias("n")).distinct()
-    parts = anchors.groupBy("anchor").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
-    blocks_of = anchors.join(parts, "anchor").select(
-        "set_id", F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    )
-    rows = rows.join(blocks_of, "set_id").select("key", "set_id", "bounds", "group", "block").checkpoint()
     bounds = F.struct(
         F.min("bounds.least").alias("least"), *[F.max(f"bounds.{c}").alias(c) for c in ("most", "rank", "rest")]
     )
