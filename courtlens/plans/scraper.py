@@ -1,7 +1,7 @@
 """Scraper queries and jobs: stored page fetches to rosters, raw rows and audits.
 
-Pages are parsed once per query and checkpointed to the shared checkpoint
-folder, so the several branches that read the parsed rows (attempt status,
+Where several branches read them, pages are parsed once per query and
+checkpointed to the shared checkpoint folder, so the branches (attempt status,
 head-to-head records, bio rosters) neither re-parse nor depend on a lineage
 that includes the Python parse.
 """
@@ -40,9 +40,14 @@ def _inputs(spark: SparkSession, root: str) -> ScrapeInputs:
     return ScrapeInputs(spark, tables.fetched_pages(spark, root))
 
 
+def _parsed(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Parsed pages of one kind, for a query that reads them once; no other page is parsed."""
+    return P.parsed_pages(tables.fetched_pages(spark, root).where(F.col("kind") == kind))
+
+
 def bio_table_cells(spark: SparkSession, root: str) -> DataFrame:
     """Ordered cell slots of every row of the first table of each successful bio page."""
-    return P.bio_table_cells(_inputs(spark, root).parsed)
+    return P.bio_table_cells(_parsed(spark, root, "bio"))
 
 
 def roster_from_bio_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +57,7 @@ def roster_from_bio_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def head_to_head_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the first table of every head-to-head page."""
-    return _inputs(spark, root).records
+    return P.head_to_head_records(_parsed(spark, root, "head_to_head"))
 
 
 def first_successful_attempt(spark: SparkSession, root: str) -> DataFrame:
