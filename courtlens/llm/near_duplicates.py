@@ -13,8 +13,8 @@ for each pair.
 Large groups don't turn into all their pairs: sets with equal shingles count as
 one, and each turn compares the members of a shingle with one pivot only and
 leaves out sets that are already connected.  Once few pairs between different
-groups are left, or under a tenth of the comparisons with pivots find a link, the
-rest is compared in blocks, so no link is lost.  A block holds sets that have their
+groups are left, or at most a tenth of the comparisons with pivots find a link (or
+no pair is worth comparing), the rest is compared in blocks, so no link is lost.  A block holds sets that have their
 most frequent shingle in common, up to a fixed size.  Sets travel once for each two
 blocks that meet, not once for each pair.
 """
@@ -260,7 +260,7 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     while True:
         turn += 1
         rows = keys.join(traits, "set_id").join(small_side(groups), "set_id")
-        last = 10 * found < tried or few_pairs_left(rows)
+        last = (turn > 1 and 10 * found <= tried) or few_pairs_left(rows)
         if last:
             new = _links_between_blocks(rows, sets).checkpoint()
         else:

@@ -175,6 +175,13 @@ def test_edited_copies_of_one_original(spark, monkeypatch, pairs_per_row, block)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute.near_duplicates(texts)
 
 
+def test_pages_of_one_template_do_not_link(spark):
+    template = " ".join(f"t{k}" for k in range(604))
+    texts = {page: template + "".join(f" p{page}-{k}" for k in range(400)) for page in range(20)}
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {page: (1000, page) for page in texts}
+
+
 def test_toxicity_finds_held_out_texts(spark, root):
     rows = queries.toxic_documents(spark, root).collect()
     toxic = {key for key, _, label in LABELS if label}
