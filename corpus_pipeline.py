@@ -35,14 +35,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least doc_id of each group of near duplicates; of rows with one doc_id, one."""
-    groups = near_duplicates.near_duplicate_groups(docs).groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("rows")
-    ).where("doc_id = component_id").select("doc_id", "rows").checkpoint()
-    single = small_side(groups.where("rows = 1").select("doc_id"))
-    repeated = small_side(groups.where("rows > 1").select("doc_id"))
-    return docs.join(single, "doc_id", "left_semi").select(docs.columns).unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, that with the least doc_id; ids may be missing or repeat."""
+    first = near_duplicates.first_of_each_group(docs).withColumnRenamed("row_id", "_row_id").checkpoint()
+    single = small_side(first.where("copies = 1").select("_row_id"))
+    repeated = small_side(first.where("copies > 1").select("_row_id"))
+    named = docs.withColumn("_row_id", near_duplicates.row_id())
+    return named.join(single, "_row_id", "left_semi").select(docs.columns).unionByName(
+        named.join(repeated, "_row_id", "left_semi").dropDuplicates(["_row_id"]).select(docs.columns)
     )
 
 

@@ -233,7 +233,7 @@ def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Rows (set_id, group) for sets that link with another; ``group`` is the least set_id of those connected.
 
-    ``docs`` has doc_id and text, ``members`` doc_id, n_shingles and set_id.
+    ``docs`` has doc_id and text, ``members`` row_id and set_id.
     """
     # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
     # each is listed in its own and the next.
@@ -248,9 +248,9 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
             F.count("*").alias("met"), F.max("bounds.most").alias("n"), F.max(F.struct("sets", "key"))["key"].alias("anchor")
         ).checkpoint()
     ).checkpoint()
-    chosen = traits.join(members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id").select("doc_id").checkpoint()
+    chosen = traits.join(members.groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set_id").select("row_id").checkpoint()
     sets = (
-        docs.join(small_side(chosen), "doc_id", "left_semi").select("text")
+        docs.select("text", row_id().alias("row_id")).join(small_side(chosen), "row_id", "left_semi").select("text")
         .mapInArrow(_stored_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]).checkpoint()
     )
     groups = traits.select("set_id", F.col("set_id").alias("group"))
@@ -331,6 +331,17 @@ def _links_between_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def row_id() -> Column:
+    """64-bit name of a row's doc_id and text together; ids may be null or name several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def set_members(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, row_id, n_shingles and set_id."""
+    checkpoint_dir(docs.sparkSession)
+    return docs.select("doc_id", row_id().alias("row_id"), set_of("text").alias("_s")).select("doc_id", "row_id", "_s.*").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles (size of its shingle set) and component_id.
 
@@ -338,9 +349,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     included.  Null texts and texts without words have no shingles and link with
     nothing.  Rows that repeat a doc_id each get a row.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    members = docs.select("doc_id", set_of("text").alias("_s")).select("doc_id", "_s.*").checkpoint()
+    members = set_members(docs)
     filled = members.where("set_id is not null")
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     named = first.join(connect_sets(docs, filled), "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
@@ -349,3 +359,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return members.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """Rows (row_id, copies): the first document of each group of near duplicates, and how many rows are equal to it.
+
+    First is the least doc_id, null being last, and then the least row_id.  Texts
+    without words are groups of their own, but rows equal in doc_id and text are one document.
+    """
+    docs = docs.select("doc_id", "text")
+    members = set_members(docs)
+    rows = members.groupBy("doc_id", "row_id", "set_id").agg(F.count("*").alias("copies"))
+    filled = rows.where("set_id is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id", "copies")
+    first = filled.groupBy("set_id").agg(F.min(order).alias("first")).join(connect_sets(docs, filled), "set_id", "left")
+    grouped = first.groupBy(F.coalesce("group", "set_id").alias("group")).agg(F.min("first").alias("first"))
+    return grouped.select("first.row_id", "first.copies").unionByName(rows.where("set_id is null").select("row_id", "copies"))

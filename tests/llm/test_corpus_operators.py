@@ -251,3 +251,17 @@ def test_pipeline_drops_what_its_stages_reject(spark, root):
     assert {row["doc_id"] for row in clean.collect()} == {key for key, text in TEXTS.items() if not brute.overlap(text, ITEMS)[4]}
     done = corpus_pipeline.run(spark, root)
     assert done.where("not exact").isEmpty() and 100 < done.count() < len(TEXTS)
+
+
+def test_documents_without_an_id_of_their_own_stay(spark, root):
+    rng = random.Random(12)
+    first, second, third, fourth, fifth = (sentence(rng, "en", 40) for _ in range(5))
+    rows = [
+        (1, first), (2, first + " end"), (2, second), (3, third), (3, fourth), (3, fourth),
+        (None, third + " end"), (None, fifth), (None, fifth + " end"), (None, "alone"), (4, " "), (5, " "),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each_group(spark, docs, root).collect()]
+    without_id = {text for key, text in kept if key is None}
+    assert sorted(row for row in kept if row[0]) == sorted([(1, first), (2, second), (3, third), (3, fourth), (4, " "), (5, " ")])
+    assert len(kept) == 8 and "alone" in without_id and without_id & {fifth, fifth + " end"}
