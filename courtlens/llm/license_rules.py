@@ -8,8 +8,7 @@ regular expression is tried, and that expression.
 
 from __future__ import annotations
 
-# A text without any of these word beginnings has no license mention that the rules know.
-ANCHORS = ("licen", "cc", "provided as is", "creative commons", "spdx", "permission", "redistribution", "public domain", "copyright", "copyleft", "unlicense")
+import re
 
 # Plain names, and their labels.
 NAMES = {
@@ -67,9 +66,9 @@ _TABLE = r"""
 0 | bsd-3-clause | bsd 3 | bsd 3 clause(?: new)?(?: or revised)?(?: licen[sc]e)?
 0 | bsd-2-clause | bsd 2 | bsd 2 clause(?: simplified)?(?: licen[sc]e)?
 0 | bsd-1-clause | bsd 1 | bsd 1 clause(?: licen[sc]e)?
-0 | bsd-4-clause | 4 clause | (?:4|four) clause bsd(?: licen[sc]e)?
-0 | bsd-3-clause | 3 clause | (?:3|three) clause bsd(?: licen[sc]e)?
-0 | bsd-2-clause | 2 clause | (?:2|two) clause bsd(?: licen[sc]e)?
+0 | bsd-4-clause | clause bsd | (?:4|four) clause bsd(?: licen[sc]e)?
+0 | bsd-3-clause | clause bsd | (?:3|three) clause bsd(?: licen[sc]e)?
+0 | bsd-2-clause | clause bsd | (?:2|two) clause bsd(?: licen[sc]e)?
 0 | bsd-3-clause | new bsd | new bsd licen[sc]e
 0 | bsd-3-clause | modified bsd | modified bsd licen[sc]e
 0 | bsd-3-clause | revised bsd | revised bsd licen[sc]e
@@ -239,3 +238,18 @@ def _identifiers(rules: list[tuple[int, str, str, str]]) -> list[tuple[int, str,
 _WRITTEN = [(int(r), label, keyword, pattern) for r, label, keyword, pattern in (line.split(" | ") for line in _TABLE.strip().splitlines())]
 RULES = _WRITTEN + _creative_commons()
 RULES += _identifiers(RULES)
+
+
+def _anchors(wanted: list[tuple[str, str]]) -> list[str]:
+    """Word beginnings of which every match of a (keyword, pattern) has one: ``licen`` where it always occurs, else the keyword."""
+    found = set()
+    for keyword, pattern in wanted:
+        always, groups = pattern, 1
+        while groups:
+            always, groups = re.subn(r"\([^()]*\)\??", "", always)
+        found.add("licen" if " licen" in always else keyword)
+    return sorted(a for a in found if not any(a != b and a.startswith(b) for b in found))
+
+
+# A text without any of these word beginnings has no license mention that the names and rules know.
+ANCHORS = _anchors([(name, name) for name in NAMES] + [(keyword, pattern) for _, _, keyword, pattern in RULES])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courtlens.llm import bpe_codec, language_id, license_rules, near_duplicates, queries, token_counts, url_rules
+from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, token_counts, url_rules
 from tests.llm import brute
 
 WORDS = {
@@ -140,11 +140,23 @@ def test_license_mentions(spark, root):
     assert labels[next(k for k, t in TEXTS.items() if t and t.startswith("Licensed"))] == "cc-by,gpl,gpl-2.0-or-later,mit"
 
 
-def test_every_license_rule_can_be_reached():
+def shortest_matches(pattern):
+    """The shortest text for each way through a license pattern's alternatives."""
+    pattern = re.sub(r"\.\{0,\d+\}\?", "x", pattern).replace(r"\S+", "x")
+    pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern)
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return [re.sub(r".\?", "", pattern)]
+    ways = [""] if group[2] else group[1].split("|")
+    return [text for way in ways for text in shortest_matches(pattern[: group.start()] + way + pattern[group.end() :])]
+
+
+def test_every_license_rule_can_be_reached(spark):
     assert len(license_rules.RULES) > 200
-    begins = re.compile(r"\b(?:" + "|".join(license_rules.ANCHORS) + ")")
-    anchored = [r for r in license_rules.RULES if begins.search(r[2]) or begins.search(r[3])]
-    assert anchored == license_rules.RULES
+    texts = [(pattern, text) for _, _, _, pattern in license_rules.RULES for text in shortest_matches(pattern)]
+    assert all(re.fullmatch(pattern, text) for pattern, text in texts)
+    found = license_scan.license_mentions(spark.createDataFrame([(text, text) for _, text in texts], "doc_id string, text string"))
+    assert [row["doc_id"] for row in found.where("score = 0 or size(labels) = 0").collect()] == []
 
 
 def test_near_duplicates_equal_all_pairs(spark, root):
