@@ -17,8 +17,6 @@ from courtlens.session import scratch_path
 
 # Documents at least this likely to be toxic go.
 TOXIC = 0.7
-# Documents whose likeliest language has a lower mean probability are in none that we know.
-LEAST_LANGUAGE = 0.3
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,10 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in a language that the labelled ones teach; texts without letters go."""
-    network = language_id.train(language_id.labelled_sample(docs))
-    found = language_id.language_of(F.col("text"), network)
-    return docs.where(found["score"] >= LEAST_LANGUAGE)
+    """Documents written in a language that the labelled ones teach; other languages, letter junk and texts without letters go."""
+    sample = language_id.labelled_sample(docs)
+    found = language_id.language_of(F.col("text"), language_id.train(sample))
+    return docs.where(language_id.is_usual(F.col("text"), found["lang"], language_id.learn_usage(sample)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

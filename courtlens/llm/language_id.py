@@ -5,15 +5,20 @@ strongest response (max pooling), and a softmax layer turns these into
 languages.  The network is trained in numpy on a bounded, evenly drawn sample of
 labelled texts; it is then applied to all windows of every text, and a text's
 result is the mean over its windows, weighted by their length.
+
+The network has to choose one of its languages for every text.  Whether a text is
+in that language at all is judged by how usual its byte sequences are there.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,13 @@ TEXTS_PER_LANGUAGE = 256
 WINDOWS_PER_TEXT = 4
 EPOCHS = 12
 WINDOWS_AT_A_TIME = 64
+# Numbers for runs of three bytes; labelled texts of which one in HELD only sets the limit.
+RUNS = 1 << 16
+HELD = 4
+# Added to every length, so that a few odd runs don't decide on a short text.
+EXTRA_RUNS = 50
+# Held-out texts of known languages that may fall below the limit.
+LOST = 0.005
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -167,3 +179,74 @@ def _mean_probabilities(network: Network, texts: pa.LargeStringArray) -> np.ndar
         total[some] = network.probabilities(rows)
     weights = np.maximum(lengths, 1)[:, None]
     return np.add.reduceat(total * weights, first[:-1]) / np.add.reduceat(weights, first[:-1])
+
+
+class Usage(NamedTuple):
+    """How usual runs of three bytes are in each language, and the least value of texts in a known one."""
+
+    languages: list[str]
+    chances: np.ndarray  # (languages, RUNS): log-probabilities
+    usual: np.ndarray  # for each language, their mean in its texts
+    limit: float
+
+    def weigh(self, texts: pa.LargeStringArray) -> np.ndarray:
+        """For each text and language how far the text's mean log-probability is from the usual one."""
+        runs, owner = byte_runs(texts)
+        sizes = np.bincount(owner, minlength=len(texts))
+        sums = [np.bincount(owner, chances[runs] - usual, len(texts)) for chances, usual in zip(self.chances, self.usual, strict=True)]
+        return np.stack(sums, axis=1) / (sizes + EXTRA_RUNS)[:, None]
+
+
+def byte_runs(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each run of three bytes inside a text, and the text it is in."""
+    data, bounds = utf8(texts)
+    data, owner = _LOWER[data].astype(np.uint32), np.repeat(np.arange(len(texts)), np.diff(bounds))
+    inside = owner[2:] == owner[:-2]
+    codes = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1) >> np.uint32(16)
+    return codes[inside], owner[2:][inside]
+
+
+def learn_usage(texts: list[tuple[str, str]]) -> Usage:
+    """Fit on (text, language) pairs.
+
+    The limit lies between held-out texts as their own language sees them and as
+    the other languages do, to which they are texts of an unknown one.  A single
+    language has their letters in random order for comparison.
+    """
+    texts = sorted(texts)
+    languages = sorted({language for _, language in texts})
+    chances, usual, held = [], [], []
+    for language in languages:
+        own = [text for text, of in texts if of == language]
+        held.append(pa.array(own[::HELD], pa.large_string()))
+        learnt = [text for k, text in enumerate(own) if k % HELD] or own
+        counts = np.bincount(byte_runs(pa.array(learnt, pa.large_string()))[0], minlength=RUNS) + 0.1
+        chances.append(np.log(counts / counts.sum()).astype(np.float32))
+        runs = byte_runs(held[-1])[0]
+        usual.append(float(chances[-1][runs].mean()) if len(runs) else 0.0)
+    usage = Usage(languages, np.array(chances), np.array(usual), -np.inf)
+    if not languages:
+        return usage
+    values = [usage.weigh(some) for some in held]
+    known = np.quantile(np.concatenate([v[:, k] for k, v in enumerate(values)]), LOST)
+    if len(languages) == 1:
+        rng = random.Random(7)
+        junk = ["".join(rng.sample(text, len(text))) for text in held[0].to_pylist()]
+        strange = usage.weigh(pa.array(junk, pa.large_string()))
+    else:
+        strange = np.concatenate([np.delete(v, k, axis=1).max(axis=1) for k, v in enumerate(values)])
+    return usage._replace(limit=float(min(known, (known + np.median(strange)) / 2)))
+
+
+def is_usual(text: Column, language: Column, usage: Usage) -> Column:
+    """Whether a text reads like ``language``; false for languages that weren't learnt."""
+
+    @F.arrow_udf("boolean")
+    def judge(texts: pa.Array, found: pa.Array) -> pa.Array:
+        if not usage.languages or not len(texts):
+            return pa.array([False] * len(texts), pa.bool_())
+        place = pc.index_in(found, pa.array(usage.languages)).fill_null(-1).to_numpy(zero_copy_only=False)
+        values = np.concatenate([usage.weigh(block) for block in blocks(texts)])
+        return pa.array((place >= 0) & (values[np.arange(len(place)), place] >= usage.limit))
+
+    return judge(text, language)

@@ -277,3 +277,16 @@ def test_documents_without_an_id_of_their_own_stay(spark, root):
     without_id = {text for key, text in kept if key is None}
     assert sorted(row for row in kept if row[0]) == sorted([(1, first), (2, second), (3, third), (3, fourth), (4, " "), (5, " ")])
     assert len(kept) == 8 and "alone" in without_id and without_id & {fifth, fifth + " end"}
+
+
+def test_unknown_languages_and_letter_junk_go(spark, root):
+    rng = random.Random(8)
+    german = "der Fluss und ein Haus mit grünen Steinen wo Vögel jeden Frühling von Leuten aus weit entfernten Städten gesehen wurden".split()
+    # Made-up texts: one language that no document is labelled with, and random letters.
+    strange = [" ".join(rng.choices(german, k=40)) for _ in range(20)]
+    strange += [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)) for _ in range(20)]
+    docs = queries.read(spark, root, "documents").select("doc_id", "text", "lang").where("doc_id < 180")
+    more = spark.createDataFrame([(1000 + k, text, None) for k, text in enumerate(strange)], "doc_id long, text string, lang string")
+    for known in (docs, docs.where("lang = 'en'")):
+        kept = [row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, known.unionByName(more), root).collect()]
+        assert max(kept) < 1000 and len(kept) >= 0.95 * known.count()
