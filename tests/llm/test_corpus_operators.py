@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, token_counts, url_rules
+from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, token_counts, toxicity, url_rules
 from tests.llm import brute
 
 WORDS = {
@@ -204,6 +204,12 @@ def test_toxicity_finds_held_out_texts(spark, root):
     assert min(scores[True]) > max(scores[False])
 
 
+def test_a_toxic_word_counts_the_same_in_a_large_sample(spark):
+    for others in (1_000, 20_000_000):
+        counts = spark.createDataFrame([(1, 10, 0), (2, others // 20, others - others // 20)], "key long, toxic long, ordinary long")
+        assert {row["key"]: row["evidence"] > 1 for row in toxicity.evidence_table(counts).collect()} == {1: True, 2: False}
+
+
 def test_perplexity_keeps_trusted_documents(spark, root):
     rows = {row["doc_id"]: row for row in queries.documents_by_perplexity(spark, root).collect()}
     assert sum(rows[key]["kept"] for key in range(180)) >= 170
