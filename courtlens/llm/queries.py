@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.llm import (
-    bpe_codec, decontamination, language_id, license_scan, near_duplicates, perplexity, quality_rules, token_counts, toxicity, url_rules,
+    bpe_codec, decontamination, language_id, license_scan, manifest, near_duplicates, perplexity, quality_rules, token_counts, toxicity, url_rules,
 )
 
 
@@ -120,3 +120,21 @@ def documents_by_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule statistics of every document, and whether rules and the isolation forest keep it."""
     judged = quality_rules.judged_documents(read(spark, root, "documents"), read(spark, root, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+# A-Z and a-z: what the manifest query changes in some texts to show that proofs notice it.
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document; those of one fold in five are presented in small letters and so fail."""
+    docs = read(spark, root, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", CAPITALS, SMALL)
+    original = manifest.row_digest(*columns, F.col("text"))
+    presented = F.when(remainder(5) == 0, manifest.row_digest(*columns, small)).otherwise(original)
+    rows = docs.select(manifest.tree_name(F.col("source")).alias("tree"), F.col("doc_id").alias("name"), original.alias("digest"), presented.alias("presented"))
+    return manifest.proven_rows(rows).select(
+        F.col("name").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

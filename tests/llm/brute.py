@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -87,3 +88,35 @@ def url_rule(url: str | None, rules: list[tuple[str, str]]) -> tuple:
         if (host == own or host.endswith("." + own)) and path.startswith("/" + folder):
             fits.append((len(rule), rule, verdict))
     return (host, path, *(max(fits)[1:] if fits else (None, None)))
+
+
+def merkle_tree(nodes: list[str]) -> tuple[str, list[list[tuple]]]:
+    """Root of a tree of 16 nodes to each, and for every leaf the siblings before and after it on each level."""
+    places, paths = list(range(len(nodes))), [[] for _ in nodes]
+    while len(nodes) > 1:
+        for path, at in zip(paths, places, strict=True):
+            path.append((nodes[at // 16 * 16 : at], nodes[at + 1 : at // 16 * 16 + 16]))
+        places = [at // 16 for at in places]
+        nodes = [digest("".join(nodes[k : k + 16])) for k in range(0, len(nodes), 16)]
+    return nodes[0], paths
+
+
+def proofs(rows: list[tuple]) -> dict[int, tuple]:
+    """leaf, subroot, root, proof_sha256, folded_root and verified of rows (doc_id, source, lang, n_chars, text)."""
+
+    def leaf(row):
+        return digest("".join("-" if x is None else f"{len(str(x).encode())}:{x}" for x in row))
+
+    sources = sorted({row[1] for row in rows}, key=lambda s: (s is not None, (s or "").encode()))
+    parts = [sorted((row for row in rows if row[1] == source), key=lambda row: row[0]) for source in sources]
+    trees = [merkle_tree([leaf(row) for row in part]) for part in parts]
+    root, above = merkle_tree([subroot for subroot, _ in trees])
+    out = {}
+    for part, (subroot, paths), upper in zip(parts, trees, above, strict=True):
+        for row, path in zip(part, paths, strict=True):
+            shown = leaf((*row[:4], row[4] and row[4].translate(LOWER))) if zlib.crc32(str(row[0]).encode()) % 5 == 0 else leaf(row)
+            for before, after in path + upper:
+                shown = digest("".join([*before, shown, *after]))
+            siblings = "".join("".join(before + after) for before, after in path + upper)
+            out[row[0]] = (leaf(row), subroot, root, digest(siblings), shown, shown == root)
+    return out
