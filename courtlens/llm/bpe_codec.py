@@ -36,6 +36,8 @@ _VALUES = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 # How byte-level vocabularies of this kind cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SAFE = re.compile(rb"(?<=[!-~])[ \n]")
+# White space in runs so long that the search for words would give up.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def cuts(data: np.ndarray) -> list[int]:
@@ -76,12 +78,29 @@ class Codec:
         for token, k in [*ranks.items(), *((name.encode(), k) for name, k in special.items())]:
             self.bytes_of[k] = token
         self.lengths = np.array([len(x) for x in self.bytes_of])
+        self.vocabulary, self.special = vocabulary, tuple(special)
         self.kept: dict[bytes, np.ndarray] = {}
         self.kept_bytes = 0
 
-    def encode_plain(self, text: bytes) -> np.ndarray:
-        """Ids of a text encoded in one go."""
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype(np.int32)
+    def encode_plain(self, text: bytes, special: bool = True) -> np.ndarray:
+        """Ids of a text encoded in one go; ``special`` tells whether special tokens in it are recognised."""
+        known = "all" if special else set()
+        text, parts, done = text.decode(), [], 0
+        for run in _LONG_BLANK.finditer(text) if len(text) >= 100_000 else ():
+            # The run is one word, without its last character where other text follows.
+            last = run.end() == len(text) or (special and text.startswith(self.special, run.end()))
+            end = run.end() if last else run.end() - 1
+            parts.append(self.encoding.encode_to_numpy(text[done : run.start()], allowed_special=known, disallowed_special=()))
+            parts.append(self.encode_word(text[run.start() : end]))
+            done = end
+        parts.append(self.encoding.encode_to_numpy(text[done:], allowed_special=known, disallowed_special=()))
+        return np.concatenate(parts).astype(np.int32)
+
+    def encode_word(self, word: str) -> np.ndarray:
+        """Ids of one very long word; rare, so its encoder is made when needed."""
+        from tokenizers import Tokenizer
+
+        return np.array(Tokenizer.from_str(self.vocabulary).encode(word, add_special_tokens=False).ids, np.int64)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of each text."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.llm import (
-    bpe_codec, decontamination, language_id, license_scan, manifest, near_duplicates, perplexity, quality_rules, token_counts, toxicity, url_rules,
+    alignment, bpe_codec, decontamination, language_id, license_scan, manifest, near_duplicates, perplexity, quality_rules, token_counts, toxicity, url_rules,
 )
 
 
@@ -138,3 +138,9 @@ def proven_documents(spark: SparkSession, root: str) -> DataFrame:
         F.col("name").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in every document."""
+    found = alignment.aligned_documents(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -7,6 +7,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 NOT_SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,3 +122,33 @@ def proofs(rows: list[tuple]) -> dict[int, tuple]:
             siblings = "".join("".join(before + after) for before, after in path + upper)
             out[row[0]] = (leaf(row), subroot, root, digest(siblings), shown, shown == root)
     return out
+
+
+def alignments(texts: dict, encode_a, encode_b) -> dict:
+    """n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256 of each text, from all pairs of its tokens.
+
+    The encoders return (id, bytes) for each token.
+    """
+    held, sides, links = Counter(), {}, {}
+    for key, text in texts.items():
+        whole = f" {text}".encode()
+        a, b = (encode_a(f" {text}"), encode_b(text)) if text else ([], [])
+        if b"".join(x for _, x in a) != whole or b"".join(x for _, x in b) != whole:
+            a = b = []
+        sides[key] = placed = []
+        for side in (a, b):
+            ends = np.cumsum([len(x) for _, x in side], dtype=int).tolist()
+            placed.append([(k, end - len(x), end) for (k, x), end in zip(side, ends, strict=True)])
+        links[key] = [(x, y) for x, s, e in placed[0] for y, t, f in placed[1] if s < f and t < e]
+        held.update(set(links[key]))
+    most = Counter()
+    for (x, _), count in held.items():
+        most[x] = max(most[x], count)
+    out = {}
+    for key, (a, b) in sides.items():
+        ends = sorted({e for _, _, e in a} & {e for _, _, e in b})
+        groups = ["|".join(",".join(str(k) for k, _, e in side if low < e <= high) for side in (a, b)) for low, high in zip([0, *ends], ends)]
+        found = [held[x] for x in links[key]]
+        best = sum(held[x] == most[x[0]] for x in links[key])
+        out[key] = (len(a), len(b), len(groups), len(found), best, sum(found), digest(";".join(groups)) if groups else "")
+    return out
