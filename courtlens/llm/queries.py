@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlens.llm import (
-    alignment, bpe_codec, decontamination, language_id, license_scan, manifest, near_duplicates, perplexity, quality_rules, token_counts, toxicity, url_rules,
+    alignment, bpe_codec, decontamination, language_id, license_scan, manifest, near_duplicates, perplexity, quality_rules, sketch_duplicates, token_counts,
+    toxicity, url_rules,
 )
 
 
@@ -144,3 +145,9 @@ def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece vocabulary overlap in every document."""
     found = alignment.aligned_documents(read(spark, root, "documents"), vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def sketched_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of close copies of every document, and whether it is the one to keep."""
+    found = sketch_duplicates.near_duplicate_groups(read(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -27,7 +27,7 @@ def license_names(text: str | None) -> tuple:
     return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))
 
 
-def near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+def near_duplicates(texts: dict[int, str | None], percent: int = 75) -> dict[int, tuple[int, int]]:
     """n_shingles and component_id of each document, from all pairs."""
     sets = {}
     for key, text in texts.items():
@@ -37,7 +37,7 @@ def near_duplicates(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     for a in sorted(sets):
         for b in sorted(sets):
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {key: low if value == high else value for key, value in group.items()}
     return {key: (len(sets[key]), group[key]) for key in sets}
