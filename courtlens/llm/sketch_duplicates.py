@@ -43,8 +43,9 @@ WIDTH = 5
 BANDS = REGISTERS // WIDTH
 # Estimates are off by 0.03 (standard deviation); pairs estimated below this, six times as far from the limit, can't link.
 LEAST_ESTIMATE = 0.66
-# Sets in a block, about.
-BLOCK = 512
+# Shingles in a block of sets, about, and those that a small set counts for, so that a block has at most 2000 sets.
+BLOCK = 500_000
+SMALL_SET = 250
 
 _BOUNDS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
 # For each bucket the order in which it looks for one to borrow from.
@@ -189,7 +190,7 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         pairs = pairs.join(sets.toDF(side, f"hashes_{side}"), side)
     groups = connected(pairs.where(_linked("hashes_a", "hashes_b")).select("a", "b").checkpoint()).checkpoint()
 
-    between = connected(in_group_ends(links_between_blocks(in_group(rows, groups), sets), groups)).checkpoint()
+    between = connected(in_group_ends(links_between_blocks(rows, groups, sets, sketches.select("set_id", "n")), groups)).checkpoint()
     # Groups that later links join take a common name.
     joined = in_group(groups.toDF("linked", "set_id"), between).select(F.col("linked").alias("set_id"), "group")
     return joined.unionByName(between.join(groups, "set_id", "left_anti"))
@@ -202,18 +203,23 @@ def in_group_ends(links: DataFrame, groups: DataFrame) -> DataFrame:
     return links.select("a", "b").where("a != b").checkpoint()
 
 
-def links_between_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) among sets of a band that are in different groups; ``rows`` has key, sets, set_id and group.
+def links_between_blocks(rows: DataFrame, groups: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links (a, b) among sets of a band that are in different groups.
 
-    A set's block is that of its largest band, so two blocks meet once, however
-    many bands their sets share.  Sets that found no link yet have blocks apart
-    from the others, which are mostly of one group.
+    ``rows`` has key, sets, pivot and set_id, ``sizes`` set_id and n.  A set's
+    block is named for the group of its largest band's pivot.  Sets that resemble
+    one another mostly have that in common, so few blocks meet, and once each,
+    however many bands their sets share.  Sets that found no link yet have blocks
+    apart from the others, which are mostly of one group.
     """
+    rows = in_group(rows, groups)
     apart = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
     rows = rows.join(apart, "key").checkpoint()
-    anchors = rows.groupBy("set_id").agg(F.max(F.struct("sets", "key"))["key"].alias("anchor"), F.first("group").alias("group"))
-    anchors = anchors.withColumn("alone", F.col("group") == F.col("set_id")).checkpoint()
-    parts = anchors.groupBy("anchor", "alone").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    anchors = rows.groupBy("set_id").agg(F.max(F.struct("sets", "pivot"))["pivot"].alias("pivot"), F.first("group").alias("own"))
+    anchors = in_group(anchors, groups, "pivot").join(sizes, "set_id").select(
+        "set_id", "n", F.col("own").alias("group"), F.col("group").alias("anchor"), (F.col("own") == F.col("set_id")).alias("alone")
+    ).checkpoint()
+    parts = anchors.groupBy("anchor", "alone").agg(F.ceil(F.sum(F.greatest("n", F.lit(SMALL_SET))) / BLOCK).alias("parts"))
     placed = anchors.join(parts, ["anchor", "alone"]).select(
         "set_id", "group", F.xxhash64("anchor", "alone", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
     ).checkpoint()

@@ -32,7 +32,7 @@ def texts():
     return dict(enumerate(out, 10))
 
 
-@pytest.mark.parametrize("block", [8, 512])
+@pytest.mark.parametrize("block", [2000, 500_000])
 def test_groups_equal_all_pairs(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(sketch_duplicates, "BLOCK", block)
     rows = texts()
