@@ -101,13 +101,14 @@ def roster_from_bio(parsed: DataFrame) -> DataFrame:
     return rows.dropna(subset=["player_url", "age", "height", "weight"])
 
 
-def head_to_head_records(parsed: DataFrame) -> DataFrame:
+def head_to_head_records(parsed: DataFrame, linked: bool = False) -> DataFrame:
     """Typed rows of the first table of every head-to-head page with a MATCHUP header.
 
     The parser has already bound body cells to header names (``record``, in
     ``RECORD_HEADERS`` order).  Numbers parse strictly: blank or malformed
     cells are null, and a possession count with more than one decimal is
-    malformed rather than rounded.
+    malformed rather than rounded.  ``linked`` adds ``opponent_id``, the player
+    id in the opponent's link.
     """
     body = parsed.where(
         (F.col("kind") == "head_to_head") & F.col("has_matchup") & F.col("body_no").isNotNull()
@@ -124,6 +125,8 @@ def head_to_head_records(parsed: DataFrame) -> DataFrame:
         else:
             v = text.try_cast(dtype)
         cols.append(v.alias(name))
+    if linked:
+        cols.append(C.slug_from_href("record_href").alias("opponent_id"))
     return body.select("fetch_id", F.col("body_no").alias("row_no"), *cols)
 
 
@@ -242,17 +245,98 @@ def roster_team_changes(roster: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def winning_fetches(chosen: DataFrame, starts: DataFrame, newest: bool = True) -> DataFrame:
+    """Per season and defender page, the kept fetch of the newest run that has one (or of the oldest).
+
+    Of runs that started together, the newest is the one with the larger id.
+    Columns: season, slug, run_start, run_id, fetch_id.
+    """
+    best = F.max if newest else F.min
+    runs = chosen.where(F.col("chosen_fetch_id").isNotNull() & F.col("slug").isNotNull()).join(starts, "run_id")
+    return runs.groupBy("season", "slug").agg(
+        best(F.struct("run_start", "run_id", F.col("chosen_fetch_id").alias("fetch_id"))).alias("w")
+    ).select("season", "slug", "w.*")
+
+
+def rows_of_winners(tagged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Tagged rows of the winning fetches, as raw rows."""
+    return tagged.join(winners, ["season", "slug", "run_id"], "left_semi").select(*schemas.RAW_MATCHUP_COLUMNS)
+
+
 def apply_fetches(stored: DataFrame, tagged: DataFrame, chosen: DataFrame, starts: DataFrame) -> DataFrame:
     """The raw layer after all runs: a defender's rows are replaced only by a newer kept table."""
-    winners = (
-        chosen.where(F.col("chosen_fetch_id").isNotNull())
-        .join(starts, "run_id")
-        .groupBy("season", "slug")
-        .agg(F.max(F.struct("run_start", "run_id"))["run_id"].alias("run_id"))
-    )
-    fresh = tagged.join(winners, ["season", "slug", "run_id"], "left_semi").select(*schemas.RAW_MATCHUP_COLUMNS)
+    winners = winning_fetches(chosen, starts)
     kept = stored.join(winners.select("season", "slug"), ["season", "slug"], "left_anti")
-    return kept.select(*schemas.RAW_MATCHUP_COLUMNS).unionByName(fresh)
+    return kept.select(*schemas.RAW_MATCHUP_COLUMNS).unionByName(rows_of_winners(tagged, winners))
+
+
+def resumed_outcomes(audit: DataFrame, stored: DataFrame, winners: DataFrame, loaded: DataFrame, starts: DataFrame) -> DataFrame:
+    """What became of every defender in every run, when runs fetch only defenders that are not stored yet.
+
+    ``stored`` is the raw layer before the first run, ``winners`` the oldest kept
+    fetch of each defender, ``loaded`` its rows.  A defender is loaded once, by that
+    run; it is ``present`` in all runs after it, and in all runs if stored before.
+    ``stored_rows`` counts the defender's rows after the run.
+    """
+    by = ["season", "slug"]
+    before = stored.groupBy(*by).agg(F.count("*").alias("_before"))
+    new = winners.join(loaded.groupBy(*by).agg(F.count("*").alias("_new")), by, "left").select(
+        *by, F.struct("run_start", "run_id").alias("_winner"), F.coalesce("_new", F.lit(0)).alias("_new")
+    )
+    runs = audit.where(F.col("slug").isNotNull()).join(starts, "run_id").join(before, by, "left").join(new, by, "left")
+    run = F.struct("run_start", "run_id")
+    here = F.col("_before").isNotNull() | F.coalesce(run > F.col("_winner"), F.lit(False))
+    rows = F.when(run >= F.col("_winner"), F.col("_new")).otherwise(0)
+    return runs.select(
+        "run_id", *by, F.when(here, "present").otherwise(F.col("outcome")).alias("outcome"),
+        F.coalesce("_before", rows, F.lit(0)).cast("bigint").alias("stored_rows"),
+    )
+
+
+def last_rosters(roster: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each season's roster as its newest run with a parsed bio page lists it."""
+    newest = roster.select("run_id", "season").distinct().join(starts, "run_id").groupBy("season").agg(
+        F.max(F.struct("run_start", "run_id"))["run_id"].alias("run_id")
+    )
+    return roster.join(newest, ["season", "run_id"], "left_semi").select(*schemas.ROSTER_COLUMNS)
+
+
+# Columns of a head-to-head page's table.
+PAGE_TABLE = list(schemas.PAGE_HEADER_TO_COLUMN.values())
+
+
+def refetch_changes(stored: DataFrame, records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Opponents whose rows a refresh would add, drop or change, for defenders that have rows and a new table.
+
+    Rows are compared as multisets over the page's columns: equal rows are
+    counted on both sides, and an opponent differs where any count does.
+    """
+    by = ["season", "slug"]
+    known = stored.select(*by).distinct().join(winners, by)
+    old = stored.join(known.select(*by), by, "left_semi").select(*by, *PAGE_TABLE, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+    new = records.join(known.select(*by, "fetch_id"), "fetch_id").select(*by, *PAGE_TABLE, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+    counted = old.unionByName(new).groupBy(*by, *PAGE_TABLE).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+
+    def poss(count: str) -> F.Column:
+        return F.sum(F.when(F.col(count) > 0, C.tenths("partial_poss") * F.col(count)))
+
+    opponents = counted.groupBy(*by, "off_player").agg(
+        F.max((F.col("_old") != F.col("_new")).cast("int")).alias("_differs"), F.sum("_old").alias("stored_rows"), F.sum("_new").alias("new_rows"),
+        poss("_old").alias("_p_old"), poss("_new").alias("_p_new"),
+    ).where("_differs = 1")
+    change = F.when(F.col("stored_rows") == 0, "added").when(F.col("new_rows") == 0, "dropped").otherwise("changed")
+    return opponents.select(
+        *by, "off_player", change.alias("change"), "stored_rows", "new_rows",
+        C.from_tenths("_p_old").alias("stored_poss"), C.from_tenths("_p_new").alias("new_poss"),
+    )
+
+
+def guarding_pairs(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Who guarded whom by player id, from the links in the winning tables; an opponent without one counts under null."""
+    rows = records.join(winners.select("season", "slug", "fetch_id"), "fetch_id")
+    return rows.groupBy("season", "slug", "opponent_id").agg(
+        F.count("*").alias("rows"), F.sum(C.tenths("partial_poss")).alias("_p"), F.sum("pts").alias("pts")
+    ).select("season", "slug", "opponent_id", "rows", C.from_tenths("_p").alias("poss"), "pts")
 
 
 def page_worklist(roster: DataFrame) -> DataFrame:

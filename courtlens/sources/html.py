@@ -45,6 +45,7 @@ PARSED_ROW_SCHEMA = T.StructType(
         T.StructField("hrefs", T.ArrayType(T.StringType())),
         T.StructField("texts", T.ArrayType(T.StringType())),
         T.StructField("record", T.ArrayType(T.StringType())),
+        T.StructField("record_href", T.StringType()),
     ]
 )
 
@@ -139,8 +140,12 @@ class _FirstTable:
         for m in _TOKEN.finditer(page):
             name = m.group(2)
             if name is None:
-                if not m.group(0).startswith("<!--"):
+                if m.group(4) or m.group(0) == "<":
                     pending.append(m.group(0))
+                elif pending and not m.group(0).startswith("<!--"):
+                    # A script or style has no text of its own, but ends the piece before it.
+                    self.text("".join(pending))
+                    pending = []
                 continue
             if pending:
                 self.text("".join(pending))
@@ -191,7 +196,7 @@ def _page_rows(html):
     body = [i != header_row and any(c[0] == "td" for c in row) for i, row in enumerate(rows)]
     page = (found, header, None if header is None else len(header), sum(body))
     if not rows:
-        yield page, (True, None, None, None, None, None, None, None, None)
+        yield page, (True, None, None, None, None, None, None, None, None, None)
         return
     # Body cells bind to header cells by position; the first header cell of
     # each name decides.
@@ -207,18 +212,19 @@ def _page_rows(html):
             if slots is not None:
                 record = [texts[j] if j is not None and j < len(texts) else None for j in slots]
         if record is not None:
-            # A bound head-to-head row needs only its record.
-            yield page, (i == 0, i, b, False, None, None, None, None, record)
+            # A bound head-to-head row needs only its record and the opponent's link.
+            href = row[slots[0]][2] if slots[0] < len(row) else None
+            yield page, (i == 0, i, b, False, None, None, None, None, record, href)
             continue
         yield page, (
             i == 0, i, b, i == header_row,
-            [c[0] for c in row], [c[1] for c in row], [c[2] for c in row], texts, None,
+            [c[0] for c in row], [c[1] for c in row], [c[2] for c in row], texts, None, None,
         )
 
 
 def _parser(keep: list[str]):
     page_cols = ["has_table", "header", "header_cells", "body_rows"]
-    row_cols = ["is_first", "row_no", "body_no", "is_header", "tags", "has_link", "hrefs", "texts", "record"]
+    row_cols = ["is_first", "row_no", "body_no", "is_header", "tags", "has_link", "hrefs", "texts", "record", "record_href"]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,7 +259,8 @@ def table_rows(pages: DataFrame, keep: list[str]) -> DataFrame:
     (body rows numbered from 0), ``is_header``, the aligned per-cell arrays
     ``tags``, ``has_link``, ``hrefs``, ``texts``, and for body rows of a table
     with a ``MATCHUP`` header, ``record``: the cells bound to
-    ``RECORD_HEADERS`` (the per-cell arrays are then left null).
+    ``RECORD_HEADERS`` (the per-cell arrays are then left null), and
+    ``record_href``: the link target of the cell under ``MATCHUP``.
     """
     # Ship this module's parser by value, so executors need not have the
     # package installed.
