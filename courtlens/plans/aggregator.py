@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtlens import schemas
-from courtlens.functions.ranking import average_percentile
+from courtlens.functions.ranking import average_percentile, materialize
 from courtlens.operators import aggregate as A
 from courtlens.session import scratch_path
 from courtlens.sources import sinks, tables
@@ -134,19 +134,21 @@ def run_aggregator(
 
     Writes ``players``, ``matchups`` and ``stats`` under ``out_root`` as one CSV
     folder per season with the project's headers (``POSS`` and ``poss`` in the
-    stats file, masked ranks as empty fields).  Only seasons present in the
-    input are replaced.  Returns the stats rows as written.
+    stats file, masked ranks as empty fields), and ``bad_clocks``, the raw rows
+    whose clock does not parse.  Only seasons present in the input, or named in
+    ``seasons``, are replaced.  Returns the stats rows as written.
     """
     if seasons:
         roster = roster.where(F.col("season").isin(list(seasons)))
         raw = raw.where(F.col("season").isin(list(seasons)))
     players = A.players_table(roster)
     matchups = A.matchups_table(raw)
-    stats_df = A.stats_table(players, matchups)
+    stats_df = materialize(A.stats_table(players, matchups))
     root = out_root.rstrip("/")
-    sinks.write_season_csv(players, f"{root}/players")
-    sinks.write_season_csv(matchups, f"{root}/matchups", schemas.MATCHUPS_CSV_HEADERS)
-    sinks.write_season_csv(stats_df, f"{root}/stats", schemas.STATS_CSV_HEADERS)
+    sinks.write_season_csv(players, f"{root}/players", seasons=seasons)
+    sinks.write_season_csv(matchups, f"{root}/matchups", schemas.MATCHUPS_CSV_HEADERS, seasons)
+    sinks.write_season_csv(stats_df, f"{root}/stats", schemas.STATS_CSV_HEADERS, seasons)
+    sinks.write_season_csv(A.bad_clock_rows(raw), f"{root}/bad_clocks", seasons=seasons)
     return read_stats(spark, root)
 
 

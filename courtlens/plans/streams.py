@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtlens.plans.aggregator import read_stats
 from courtlens.session import scratch_path
+from courtlens.sources import tables
 from courtlens.streaming import jobs as J
 
 
@@ -28,6 +30,16 @@ def stream_matchup_files(spark: SparkSession, root: str) -> DataFrame:
     return J.read_matchup_sink(spark, f"{base}/sink")
 
 
+def stream_stats_recompute(spark: SparkSession, root: str) -> DataFrame:
+    """Season stats kept current as raw rows stream in: only seasons that new rows touched are computed again."""
+    base = scratch_path(spark, "stream-stats")
+    for _ in range(2):
+        rows = J.raw_stream(spark, landing(root, "matchup_rows"))
+        J.stream_matchup_files(rows, f"{base}/sink", f"{base}/touched", f"{base}/checkpoint")
+        J.recompute_touched_seasons(spark, f"{base}/touched", f"{base}/done", f"{base}/sink", tables.roster_rows(spark, root), f"{base}/final")
+    return read_stats(spark, f"{base}/final")
+
+
 def stream_defender_possessions(spark: SparkSession, root: str) -> DataFrame:
     """Running possession totals per defender and season, kept up to date as raw rows stream in."""
     base = scratch_path(spark, "stream-possessions")

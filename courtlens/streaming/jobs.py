@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtlens import schemas
+from courtlens.functions.ranking import materialize
 from courtlens.operators import aggregate as A
 from courtlens.operators import pages as P
-from courtlens.sources import sinks
+from courtlens.sources import layers, sinks
 
 BATCH_KEY = "batch_id"
 
@@ -90,8 +91,12 @@ def stream_matchup_files(rows: DataFrame, sink: str, touched: str, checkpoint: s
     _run(matchups.writeStream.foreachBatch(write), checkpoint)
 
 
-def read_matchup_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*schemas.MATCHUPS_COLUMNS)
+def read_matchup_sink(spark: SparkSession, sink: str, seasons: list[str] | None = None) -> DataFrame:
+    """Streamed matchups; with ``seasons`` only their folders are read."""
+    rows = spark.read.parquet(sink)
+    if seasons is not None:
+        rows = rows.where(F.col("season_key").cast("string").isin(seasons) & F.col("season").isin(seasons))
+    return rows.select(*schemas.MATCHUPS_COLUMNS)
 
 
 def stream_defender_possessions(rows: DataFrame, sink: str, checkpoint: str) -> None:
@@ -119,15 +124,23 @@ def stream_defender_possessions(rows: DataFrame, sink: str, checkpoint: str) ->
     _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
-def latest_version(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version folder of a versioned sink (optionally older than ``before``)."""
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written yet."""
     try:
-        versions = spark.read.parquet(sink).select("version").distinct()
+        return spark.read.parquet(path)
     except AnalysisException as error:
-        # Nothing has been written yet; any other failure must not pass for that.
+        # Any other failure must not pass for that.
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def latest_version(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version folder of a versioned sink (optionally older than ``before``)."""
+    stored = read_if_any(spark, sink)
+    if stored is None:
+        return None
+    versions = stored.select("version").distinct()
     if before is not None:
         versions = versions.where(F.col("version") < before)
     # At most one row per micro-batch ever run: a bounded list.
@@ -205,19 +218,33 @@ def read_fetch_rates(spark: SparkSession, sink: str) -> DataFrame:
     return latest_version(spark, sink).select("run_id", "window_start", "attempts", "successes", "errors")
 
 
-def recompute_touched_seasons(
-    spark: SparkSession, touched: str, matchup_sink: str, roster: DataFrame, out_root: str
-) -> DataFrame:
-    """Recompute and rewrite the stats of exactly the seasons a matchup stream has touched.
+def pending_seasons(spark: SparkSession, touched: str, done: str) -> DataFrame:
+    """Seasons (season, batch_id) whose newest batch came after their last recompute, in text and number."""
+    seen = spark.read.parquet(touched).groupBy("season").agg(F.max(BATCH_KEY).cast("bigint").alias(BATCH_KEY))
+    finished = read_if_any(spark, done)
+    if finished is None:
+        return seen
+    finished = layers.read_layer(spark, done, seen.schema).withColumnRenamed(BATCH_KEY, "_done")
+    return seen.join(finished, "season", "left").where(F.col("_done").isNull() | (F.col(BATCH_KEY) > F.col("_done"))).drop("_done")
 
-    Reads the touched-season list, then the streamed matchups and the roster
-    of those seasons only, and writes ``stats`` per season under ``out_root``
-    (other seasons' files stay).  Returns the recomputed stats.
+
+def recompute_touched_seasons(
+    spark: SparkSession, touched: str, done: str, matchup_sink: str, roster: DataFrame, out_root: str
+) -> list[str]:
+    """Recompute and rewrite the stats of exactly the seasons with rows that no stats cover yet.
+
+    The list of such seasons is durable: batches note the seasons they touch, and
+    ``done`` notes for each season up to which batch its written stats reach.  It is
+    updated after the write, so a stop at any time only repeats work.  Other
+    seasons' files stay as they are.  Returns the recomputed seasons.
     """
     # One row per season: a bounded list.
-    seasons = [r["season"] for r in spark.read.parquet(touched).select("season").distinct().collect()]
-    matchups = read_matchup_sink(spark, matchup_sink).where(F.col("season").isin(seasons))
-    players = A.players_table(roster.where(F.col("season").isin(seasons)))
-    stats = A.stats_table(players, matchups)
-    sinks.write_season_csv(stats, f"{out_root.rstrip('/')}/stats", schemas.STATS_CSV_HEADERS)
-    return stats
+    pending = pending_seasons(spark, touched, done).collect()
+    seasons = sorted(row["season"] for row in pending)
+    if seasons:
+        players = A.players_table(roster.where(F.col("season").isin(seasons)))
+        stats = materialize(A.stats_table(players, read_matchup_sink(spark, matchup_sink, seasons)))
+        sinks.write_season_csv(stats, f"{out_root.rstrip('/')}/stats", schemas.STATS_CSV_HEADERS, seasons)
+        covered = spark.createDataFrame(pending, f"season string, {BATCH_KEY} bigint")
+        layers.replace_parts(covered, covered.select("season"), done)
+    return seasons

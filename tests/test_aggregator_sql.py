@@ -3,6 +3,7 @@
 import pytest
 
 from courtlens.plans import aggregator as Q
+from courtlens.plans import files, streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -28,3 +29,10 @@ CASES = [
 def test_matches_sql(spark, scale, query, sql):
     root = data_root(scale)
     assert_same(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query", [files.aggregate_csv_files, streams.stream_stats_recompute], ids=lambda q: q.__name__)
+def test_files_and_streams_lead_to_the_same_stats(spark, scale, query):
+    root = data_root(scale)
+    assert_same(query(spark, root), root, Q.AGGREGATE_SEASONS_SQL)

@@ -8,10 +8,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtlens import schemas
 from courtlens.operators import aggregate as A
 from courtlens.plans import streams
+from courtlens.plans.aggregator import read_stats
+from courtlens.plans.files import aggregate_folders
 from courtlens.sources import csv_layer, tables
 from courtlens.sources.sinks import read_season_csv, write_season_csv
 from courtlens.streaming import jobs as J
@@ -160,18 +163,64 @@ def test_defender_files_for_some_seasons(spark, tmp_root):
     assert same_rows(back, raw(spark).where("season = '2020-21'"))
 
 
-def test_touched_seasons_are_recomputed(spark, tmp_root):
+def test_touched_seasons_are_recomputed_also_after_a_stop(spark, tmp_root):
     from tests.test_golden_season import MATCHUPS, SEASON, raw_row, roster_df
 
-    landing = os.path.join(tmp_root, "landing")
-    sink, touched, ck = (os.path.join(tmp_root, x) for x in ("sink", "touched", "ck"))
-    spark.createDataFrame([raw_row(*m) for m in MATCHUPS], schemas.RAW_MATCHUP_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(landing)
-    J.stream_matchup_files(J.raw_stream(spark, landing), sink, touched, ck)
-    out = os.path.join(tmp_root, "final")
-    stats = J.recompute_touched_seasons(spark, touched, sink, roster_df(spark), out)
-    assert {r["player"] for r in stats.collect()} == {"Ava", "Bo", "Cy", "Di"}
-    assert os.path.isdir(os.path.join(out, "stats", f"season_key={SEASON}"))
+    landing, sink, touched, done, out, ck = (os.path.join(tmp_root, x) for x in ("landing", "sink", "touched", "done", "final", "ck"))
+    other = "2001-02"
+    roster = roster_df(spark).unionByName(roster_df(spark, season=other))
+
+    def land_matchups(rows):
+        spark.createDataFrame(rows, schemas.RAW_MATCHUP_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        J.stream_matchup_files(J.raw_stream(spark, landing), sink, touched, ck)
+
+    def recompute():
+        return J.recompute_touched_seasons(spark, touched, done, sink, roster, out)
+
+    def files(season):
+        folder = os.path.join(out, "stats", f"season_key={season}")
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    land_matchups([raw_row(*m) for m in MATCHUPS[:3]])
+    land_matchups([raw_row(*m, season=other) for m in MATCHUPS])
+    # Nothing was recomputed before the second batch came: both seasons are due.
+    assert recompute() == [SEASON, other] and recompute() == []
+    before = files(other)
+    land_matchups([raw_row(*m) for m in MATCHUPS[3:]])
+    assert recompute() == [SEASON]
+    assert files(other) == before
+    raw_rows = spark.createDataFrame([raw_row(*m, season=s) for s in (SEASON, other) for m in MATCHUPS], schemas.RAW_MATCHUP_SCHEMA)
+    assert same_rows(read_stats(spark, out), A.stats_table(A.players_table(roster), A.matchups_table(raw_rows)))
+
+
+def test_season_folders_give_the_stats_of_their_tables(spark, tmp_root):
+    """Folders as the scraper writes them: any column order, ids of letters, and names that need quotes."""
+    from tests.test_golden_season import MATCHUPS, SEASON, raw_row, roster_df
+
+    roster = roster_df(spark)
+    rows = spark.createDataFrame([raw_row(*m) for m in MATCHUPS], schemas.RAW_MATCHUP_SCHEMA)
+    csv_layer.write_roster_files(roster, tmp_root)
+    csv_layer.write_defender_files(rows, tmp_root)
+    folder = os.path.join(tmp_root, "2001-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "list.csv"), "w") as f:
+        f.write('team,player,player_url,weight,age,height\nAAA," Al ""Ace"", Jr.",x-1,200,20,80\n')
+    with open(os.path.join(folder, "x-1.csv"), "w") as f:
+        f.write(",".join(schemas.RAW_CSV_HEADERS) + "\n" + '" Al ""Ace"", Jr.",1,1:00,2.0,0,0,0,0,0,0,1,0.0,0,0,0.0,0,0,0," Al ""Ace"", Jr.",2001-02\n')
+    os.makedirs(os.path.join(tmp_root, "2002-03"))
+    with open(os.path.join(tmp_root, "2002-03", "5.csv"), "w") as f:
+        f.write(",".join(schemas.RAW_CSV_HEADERS) + "\nNobody,1,1:00,2.0,0,0,0,0,0,0,1,0.0,0,0,0.0,0,0,0,Unlisted,2002-03\n")
+    stats = aggregate_folders(spark, tmp_root, os.path.join(tmp_root, "final"))
+    assert same_rows(stats.where(F.col("season") == SEASON), A.stats_table(A.players_table(roster), A.matchups_table(rows)))
+    assert [(r["player"], r["poss_total"]) for r in stats.where(F.col("season") != SEASON).collect()] == [(' Al "Ace", Jr.', 2.0)]
+    assert [r["player_url"] for r in csv_layer.read_roster_files(spark, tmp_root, [SEASON, "2001-02"]).where("season = '2001-02'").collect()] == ["x-1"]
+
+
+def test_season_without_rows_leaves_an_empty_file(spark, tmp_root):
+    rows = spark.createDataFrame([("Al", "2019/20"), ("Bo", "2020-21")], "player string, season string")
+    write_season_csv(rows, tmp_root)
+    write_season_csv(rows.where("player = 'Bo'"), tmp_root, seasons=["2019/20", "2020-21"])
+    assert [r["player"] for r in read_season_csv(spark, tmp_root, rows.schema).collect()] == ["Bo"]
 
 
 def test_page_stream_keeps_lowest_success_whatever_the_arrival_order(spark, tmp_root):
