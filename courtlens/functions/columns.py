@@ -124,11 +124,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def season_start_year(season: Column | str) -> Column:
     """First year of a ``YYYY-yy`` season label."""
     return F.substring(_col(season), 1, 4).try_cast("int")
-
-
-def next_season(season: Column | str) -> Column:
-    """The label of the following season: ``2019-20`` gives ``2020-21``."""
-    y = season_start_year(season) + 1
-    return F.concat(
-        y.cast("string"), F.lit("-"), F.lpad(((y + 1) % 100).cast("string"), 2, "0")
-    )

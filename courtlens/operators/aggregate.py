@@ -215,7 +215,6 @@ def defender_metrics(enriched: DataFrame, minimum: float = C.MIN_POSSESSIONS) ->
     freqs = {b: C.ratio(C.from_tenths(f"_poss_{b}"), poss) for b in schemas.BANDS}
     usage = F.when(F.col("_usg_null") == 0, F.col("_usg") / poss)
     ent = C.entropy([freqs[b] for b in schemas.BANDS])
-    qualified = F.col("_poss") >= F.lit(int(round(minimum * 10)))
     return g.select(
         "season",
         "defense_player",
@@ -223,9 +222,9 @@ def defender_metrics(enriched: DataFrame, minimum: float = C.MIN_POSSESSIONS) ->
         *[C.from_tenths(f"_poss_{b}").alias(f"poss_{b}") for b in schemas.BANDS],
         *[freqs[b].alias(f"freq_{b}") for b in schemas.BANDS],
         usage.alias("usage_raw"),
-        F.when(qualified, F.round(usage, C.SCORE_DECIMALS)).alias("usage_score"),
+        C.min_sample_mask(F.round(usage, C.SCORE_DECIMALS), poss, minimum).alias("usage_score"),
         ent.alias("entropy"),
-        F.when(qualified, F.round(ent, C.SCORE_DECIMALS)).alias("versatility_score"),
+        C.min_sample_mask(F.round(ent, C.SCORE_DECIMALS), poss, minimum).alias("versatility_score"),
         F.when(F.col("_h_null") == 0, C.ratio(C.from_tenths("_h"), poss)).alias("height"),
         F.when(F.col("_w_null") == 0, C.ratio(C.from_tenths("_w"), poss)).alias("weight"),
     )

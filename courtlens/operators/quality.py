@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from courtlens import schemas
 from courtlens.functions import columns as C
 
+# All characters that Unicode counts as white space.
+WHITE_SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 # Files with fewer rows than this may have been cut short by a partial page load.
 MIN_TABLE_ROWS = 50
 
@@ -88,18 +90,20 @@ def validation_reasons(raw: DataFrame) -> F.Column:
     return F.filter(F.array(*tags), lambda x: x.isNotNull())
 
 
-def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (clean rows unchanged, failing rows with their reasons)."""
-    tagged = raw.withColumn("reasons", validation_reasons(raw))
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    failing = tagged.where(F.size("reasons") > 0)
-    return clean, failing
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with ``reasons``, the invariants that each breaks."""
+    return raw.withColumn("reasons", validation_reasons(raw))
 
 
-def raw_row_validation(raw: DataFrame) -> DataFrame:
-    """One row per failing raw row: its identity, clock text and reasons."""
-    _, failing = split_valid(raw)
-    return failing.select("season", "slug", "off_player", "def_player", "matchup_min", "reasons")
+def clean_matchup_rows(raw: DataFrame) -> DataFrame:
+    """Checked rows of the layer without repeated loads and spaces around names.
+
+    Names lose white space at both ends (an empty name becomes null), then rows
+    that are equal in all columns count once.  Different rows of one opponent all
+    stay, as two opponents can share a name.  Cleaning clean rows changes nothing.
+    """
+    names = {c: F.nullif(F.btrim(F.col(c), F.lit(WHITE_SPACE)), F.lit("")) for c in ("off_player", "def_player")}
+    return checked_rows(raw.withColumns(names).dropDuplicates())
 
 
 def repeated_matchup_rows(raw: DataFrame) -> DataFrame:

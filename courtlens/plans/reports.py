@@ -13,7 +13,8 @@ from courtlens.operators import aggregate as A
 from courtlens.operators import quality as QL
 from courtlens.operators import reports as R
 from courtlens.plans import aggregator as AG
-from courtlens.sources import tables
+from courtlens.session import scratch_path
+from courtlens.sources import sinks, tables
 
 # Width of the adjusted-usage histogram bins.
 USAGE_BIN_WIDTH = 0.25
@@ -109,8 +110,16 @@ def unrostered_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_row_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows that break the source's invariants, with the reasons."""
-    return QL.raw_row_validation(tables.matchup_rows(spark, root))
+    """Raw rows that break the source's invariants, with the reasons, as quarantined when the layer was stored."""
+    checked = QL.checked_rows(tables.matchup_rows(spark, root))
+    _, failing = sinks.write_checked(checked, scratch_path(spark, "checked-rows"))
+    return failing.select("season", "slug", "off_player", "def_player", "matchup_min", "reasons")
+
+
+def clean_matchup_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The raw layer ready for aggregation: no repeated loads, trimmed names, and failing rows in quarantine."""
+    cleaned = QL.clean_matchup_rows(tables.matchup_rows(spark, root))
+    return sinks.write_checked(cleaned, scratch_path(spark, "clean-rows"))[0]
 
 
 def repeated_matchup_rows(spark: SparkSession, root: str) -> DataFrame:
