@@ -186,6 +186,29 @@ def bpe_encode(text: Column, vocabulary: str) -> Column:
     return encode(text)
 
 
+def bpe_round_trip(text: Column, vocabulary: str) -> Column:
+    """Column ``struct<ids, decoded>``: ``bpe_encode`` of each text and ``bpe_decode`` of that, in one pass.
+
+    The store of chunks is emptied when a task ends, so idle workers hold none.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = codec_of(vocabulary)
+        for batch in batches:
+            out = []
+            for block in blocks(batch):
+                ids = codec.encode(block.cast(pa.large_binary()).to_pylist())
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+                columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))), pa.array(map(codec.decode, ids), pa.string())]
+                out.append(pa.StructArray.from_arrays(columns, ["ids", "decoded"]))
+            yield pa.concat_arrays(out) if out else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        codec.kept, codec.kept_bytes = {}, 0
+        pa.default_memory_pool().release_unused()
+
+    return run(text)
+
+
 def bpe_decode(ids: Column, vocabulary: str) -> Column:
     """Column ``string``: the text that token ids stand for, special tokens included; null stays null."""
 

@@ -42,11 +42,11 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoding_digests(docs: DataFrame, rules: str) -> DataFrame:
-    ids = docs.select("doc_id", bpe_codec.bpe_encode(F.col("text"), rules).alias("ids"))
-    return ids.select(
+    coded = docs.select("doc_id", bpe_codec.bpe_round_trip(F.col("text"), rules).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined(F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.bpe_decode(F.col("ids"), rules).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
