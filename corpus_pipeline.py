@@ -53,9 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     rules = vocabulary("byte_bpe_50k.json").decode()
-    encoded = docs.select("doc_id", "text", bpe_codec.bpe_encode(F.col("text"), rules).alias("ids"))
-    same = bpe_codec.bpe_decode(F.col("ids"), rules) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("exact"))
+    coded = docs.select("doc_id", "text", bpe_codec.bpe_round_trip(F.col("text"), rules).alias("_coded"))
+    same = F.col("_coded.decoded") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", F.size("_coded.ids").cast("long").alias("n_tokens"), "_coded.ids", same.alias("exact"))
 
 
 STAGES = [
