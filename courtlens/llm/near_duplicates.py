@@ -5,44 +5,37 @@ Jaccard similarity is at least 0.75, and groups are what links connect.
 
 If two sets are that similar, the first quarter of either one's shingles (its
 prefix), in any order shared by all, holds a shingle of the other.  The order is
-rare first, so most prefixes consist of shingles that no other set has, and
-these never reach the join.  Sets that meet on a prefix shingle are compared only
-if their sizes and the shingle's places in both still allow enough overlap, once
-for each pair.
+rare first: the shingles that most sets have, a list of bounded size, come last.  So
+most prefixes consist of shingles that no other set has, and these never reach the
+join.  Sets that meet on a prefix shingle are compared only if their sizes and the
+shingle's places in both still allow enough overlap, once for each pair.
 
 Large groups don't turn into all their pairs: sets with equal shingles count as
-one, and each turn compares the members of a shingle with one pivot only and
-leaves out sets that are already connected.  Once few pairs between different
-groups are left, or at most a tenth of the comparisons with pivots find a link (or
-no pair is worth comparing), the rest is compared in blocks, so no link is lost.  A block holds sets that have their
-most frequent shingle in common, up to a fixed size.  Sets travel once for each two
-blocks that meet, not once for each pair.
+one, all sets of a shingle are compared with one pivot, and sets that are then still
+apart are compared in blocks, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from courtlens.llm.joins import small_side
+from courtlens.llm.set_groups import connect_keyed
 from courtlens.llm.words import NOT_SPACE, blocks, find_words, mixed, sequence_hash, windows
-from courtlens.operators.graph import spread_labels
 from courtlens.session import checkpoint_dir
 
 SHINGLE = 5
 # Two sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-# Pivots go on while the pairs left to compare outnumber the shingles' members by more than this.
-PAIRS_PER_ROW = 4
-# Shingles in a block of sets, about; a larger set is a block of its own.
-BLOCK = 250_000
+# Shingles that come last in the order, and the share of a block's texts that have such a one.
+FREQUENT = 100_000
+FREQUENT_SHARE = 1 / 200
 # Cells of the tables that count what the sets of two blocks share.
 CELLS = 4_000_000
 
@@ -80,76 +73,78 @@ def set_of(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), names], ["n_shingles", "set_id"])
 
 
-def _pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, set_id, n, pool): of each set the shingles its prefix is taken from.
-
-    These are the ones in the lower half of all hashes, or the lowest ones of
-    all where that half has fewer than a prefix.  ``pool`` is their number, or 0
-    in the second case.  Equal sets of a task are listed once.
-    """
-    seen = set()
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, sets): shingles that many different sets of a block have."""
     for batch in batches:
         for block in blocks(batch.column(0)):
-            keys, names, sizes, pools = [], [], [], []
-            for hashes in shingle_sets(block):
-                name = set_id(hashes)
-                if not len(hashes) or name in seen:
-                    continue
-                seen.add(name)
-                half, least = int(np.searchsorted(hashes, np.uint64(2**63))), prefix_size(len(hashes))
-                keys.append(hashes[: max(half, least)])
-                names.append(name)
-                sizes.append(len(hashes))
-                pools.append(half if half > least else 0)
-            if keys:
-                counts = [len(k) for k in keys]
-                columns = [np.concatenate(keys).view(np.int64), *(np.repeat(x, counts) for x in (names, sizes, pools))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "set_id", "n", "pool"])
+            sets = {set_id(s): s for s in shingle_sets(block)}
+            keys, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+            many = uses >= max(3, len(sets) * FREQUENT_SHARE)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[many].view(np.int64)), pa.array(uses[many])], ["key", "sets"])
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """At most ``FREQUENT`` shingles, from those that fewer sets have to those that most have."""
+    counted = docs.select("text").mapInArrow(_frequent, "key long, sets long").groupBy("key").agg(F.sum("sets").alias("sets"))
+    found = counted.orderBy(F.desc("sets"), "key").limit(FREQUENT).toArrow()
+    return found["key"].to_numpy().view(np.uint64)[::-1]
+
+
+def _prefixes(frequent: np.ndarray):
+    order = np.argsort(frequent)
+    known = frequent[order]
+
+    def prefix(hashes: np.ndarray) -> np.ndarray:
+        """A set's first shingles: by hash, the frequent ones last and by their number of sets."""
+        at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+        last = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+        size, rare = prefix_size(len(hashes)), hashes[~last]
+        return rare[:size] if len(rare) >= size else np.concatenate([rare, frequent[np.sort(order[at[last]])]])[:size]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (key, set_id, n, place) of each set's prefix; equal sets of a task are listed once."""
+        seen = set()
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                sets = {set_id(s): s for s in shingle_sets(block) if len(s)}
+                names = [name for name in sets if name not in seen]
+                seen.update(names)
+                if names:
+                    keys = [prefix(sets[name]) for name in names]
+                    counts = [len(k) for k in keys]
+                    columns = [
+                        np.concatenate(keys).view(np.int64), np.repeat(names, counts), np.repeat([len(sets[name]) for name in names], counts),
+                        np.concatenate([np.arange(1, k + 1) for k in counts]),
+                    ]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "set_id", "n", "place"])
+
+    return run
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
     """Rows (key, set_id, bounds) of prefix shingles that at least two sets have.
 
     ``bounds`` limits what the set can share with another one that has the
-    shingle: its size (``least`` and ``most``, here equal), how many shingles up
-    to this one other sets have too (``rank``), and how many come after it
-    (``rest``).  Where the set is too small for the last two to be known, they
-    are its size.
+    shingle: its size (``least`` and ``most``, here equal), how many of its
+    shingles come up to this one (``rank``), and how many after it (``rest``).
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pool = docs.select("text").mapInArrow(_pools, "key long, set_id long, n long, pool long").repartition(slots, "key")
-    # All columns are used on both sides of the join, so that both read one shuffle of the pools.
+    found = docs.select("text").mapInArrow(_prefixes(frequent_shingles(docs)), "key long, set_id long, n long, place long").repartition(slots, "key")
+    # All columns are used on both sides of the join, so that both read one shuffle of the prefixes.
     shared = (
-        pool.groupBy("key").agg(
-            F.count("*").alias("uses"), F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"), F.max("pool").alias("pool")
-        )
-        .where("a != b and n > 0 and pool >= 0").select("key", "uses")
-    )
-    rows = pool.join(shared.hint("shuffle_hash"), "key").groupBy("key", "set_id").agg(
-        *[F.first(c).alias(c) for c in ("n", "pool", "uses")]
-    )
-    rare_first = Window.partitionBy("set_id").orderBy("uses", "key")
-    ranked = rows.withColumn("rank", F.row_number().over(rare_first)).withColumn(
-        "place", F.col("rank") + F.col("pool") - F.count("*").over(Window.partitionBy("set_id"))
-    )
-    size = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    known = F.col("pool") > 0
-    return ranked.where(~known | (F.col("place") <= size)).select(
-        "key", "set_id",
-        F.struct(
-            F.col("n").alias("least"), F.col("n").alias("most"),
-            F.when(known, F.col("rank").cast("long")).otherwise(F.col("n")).alias("rank"),
-            F.when(known, F.col("n") - F.col("place")).otherwise(F.col("n")).alias("rest"),
-        ).alias("bounds"),
+        found.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"), F.max("place").alias("place"))
+        .where("a != b and n > 0 and place > 0").select("key")
     )
+    rows = found.join(shared.hint("shuffle_hash"), "key").groupBy("key", "set_id").agg(F.first("n").alias("n"), F.first("place").alias("place"))
+    bounds = F.struct(F.col("n").alias("least"), F.col("n").alias("most"), F.col("place").alias("rank"), (F.col("n") - F.col("place")).alias("rest"))
+    return rows.select("key", "set_id", bounds.alias("bounds"))
 
 
 def may_link(one: Column, other: Column) -> Column:
-    """Length, positional and suffix filter for two sets, or two blocks of sets, that share a shingle.
+    """Length, positional and suffix filter for two sets that share a shingle.
 
     What they share lies before the shingle, is it, or lies after it; neither
-    part can be larger than in the set that has less there.  Shingles that no
-    other set has come first in the order and can't be shared.
+    part can be larger than in the set that has less there.
     """
     needed = PERCENT * (one["least"] + other["least"]) / (100 + PERCENT)
     parts = F.least(one["rank"], other["rank"]) + F.least(one["rest"], other["rest"])
@@ -203,22 +198,13 @@ def least_connected(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
             return names
 
 
-def _compared_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (a, b) that connect the same sets as all links between two blocks do.
-
-    Takes rows (x, y, block, set_id, hashes), those of two blocks x and y on end.
-    """
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-    for (x, y), members in groupby(rows, lambda row: row[:2]):
-        _, _, blocks_of, names, hashes = zip(*members, strict=True)
-        blocks_of, names, sets = np.array(blocks_of), np.array(names), [np.frombuffer(h, np.uint64) for h in hashes]
-        sizes = np.array([len(s) for s in sets])
-        left, right = np.flatnonzero(blocks_of == x), np.flatnonzero(blocks_of == y)
-        shared = shared_counts([sets[k] for k in left], [sets[k] for k in right])
-        a, b = np.nonzero(similar(shared, sizes[left][:, None], sizes[right]))
-        least = least_connected(names, left[a], right[b])
-        if (least != names).any():
-            yield pa.RecordBatch.from_arrays([pa.array(c[least != names], pa.int64()) for c in (names, least)], ["a", "b"])
+def block_links(names: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of names that connect what links between two blocks of sets (given by places) do."""
+    sizes = np.array([len(s) for s in sets])
+    shared = shared_counts([sets[k] for k in left], [sets[k] for k in right])
+    a, b = np.nonzero(similar(shared, sizes[left][:, None], sizes[right]) & (groups[left][:, None] != groups[right]))
+    least = least_connected(names, left[a], right[b])
+    return names[least != names], least[least != names]
 
 
 def _stored_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,97 +224,22 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
     # each is listed in its own and the next.
     band = F.floor(F.log("bounds.most") / F.log(F.lit(100 / PERCENT)))
-    # Stored by key, so that what follows groups and joins them in place.
-    slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = prefixes(docs).withColumn("band", F.explode(F.array(band, band + 1))).select(
-        F.xxhash64("key", "band").alias("key"), "set_id", "bounds"
-    ).repartition(slots, "key").checkpoint()
-    traits = in_blocks(
-        keys.join(keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key").groupBy("set_id").agg(
-            F.count("*").alias("met"), F.max("bounds.most").alias("n"), F.max(F.struct("sets", "key"))["key"].alias("anchor")
-        ).checkpoint()
-    ).checkpoint()
-    chosen = traits.join(members.groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set_id").select("row_id").checkpoint()
+    banded = prefixes(docs).checkpoint().withColumn("band", F.explode(F.array(band, band + 1))).select(F.xxhash64("key", "band").alias("key"), "set_id", "bounds")
+    rows = banded.join(banded.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key").checkpoint()
+    # A set that meets others on most shingles is the likeliest original: edited copies have rare shingles of their own.
+    met = rows.groupBy("set_id").agg(F.sum("sets").alias("met"), F.max("bounds.most").alias("n")).checkpoint()
+    pivots = rows.join(met.drop("n"), "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id", "bounds")).alias("p"))
+    rows = rows.join(pivots.select("key", F.col("p.set_id").alias("pivot"), F.col("p.bounds").alias("other")), "key").where("set_id != pivot").checkpoint()
+    chosen = met.join(members.groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set_id").select("row_id").checkpoint()
     sets = (
         docs.select("text", row_id().alias("row_id")).join(small_side(chosen), "row_id", "left_semi").select("text")
         .mapInArrow(_stored_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]).checkpoint()
     )
-    groups = traits.select("set_id", F.col("set_id").alias("group"))
-    traits = small_side(traits)
-    links = None
-    turn = found = tried = 0
-    while True:
-        turn += 1
-        rows = keys.join(traits, "set_id").join(small_side(groups), "set_id")
-        last = (turn > 1 and 10 * found <= tried) or few_pairs_left(rows)
-        if last:
-            new = _links_between_blocks(rows, sets).checkpoint()
-        else:
-            compared = (
-                _pivot_pairs(rows, turn).distinct()
-                .join(sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a")
-                .join(sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
-                .select("a", "b", _similar("left", "right").alias("linked")).checkpoint()
-            )
-            new, tried = compared.where("linked").select("a", "b"), compared.count()
-        found = new.count()
-        if found:
-            links = new if links is None else links.unionByName(new)
-            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            groups = spread_labels(both, groups.withColumnsRenamed({"set_id": "name", "group": "label"}), []).select(
-                F.col("name").alias("set_id"), F.col("label").alias("group")
-            )
-        if last:
-            return groups
-
-
-def in_blocks(sets: DataFrame) -> DataFrame:
-    """Rows (set_id, met, block): sets with one anchor share a block, or several of about ``BLOCK`` shingles."""
-    parts = sets.groupBy("anchor").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts"))
-    return sets.join(parts, "anchor").select("set_id", "met", block.alias("block"))
-
-
-def few_pairs_left(rows: DataFrame) -> bool:
-    """Whether the pairs of sets that share a shingle but no group are at most ``PAIRS_PER_ROW`` for each row."""
-    sizes = rows.groupBy("key", "group").count().groupBy("key").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("within"))
-    total, pairs = sizes.agg(F.sum("all"), F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()
-    return (pairs or 0) <= PAIRS_PER_ROW * (total or 0)
-
-
-def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each shingle's pivot with its members outside the pivot's group.
-
-    The order that decides on pivots is the same for all shingles, so sets that
-    share many of them get few pivots.  First come sets that meet others on most
-    shingles: an original does so more often than its edited copies, each of which
-    has rare shingles of its own.  Later turns shuffle.
-    """
-    order = F.struct((-F.col("met") if turn == 1 else F.xxhash64("set_id", F.lit(turn))).alias("o"), "set_id", "bounds", "group")
-    first = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("p")).where("low != high")
-    pairs = rows.join(first, "key").where(
-        (F.col("group") != F.col("p.group")) & may_link(F.col("bounds"), F.col("p.bounds"))
-    )
-    return pairs.select(F.least("set_id", "p.set_id").alias("a"), F.greatest("set_id", "p.set_id").alias("b"))
-
-
-def _links_between_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Rows (a, b) that connect what links do among all sets that share a shingle and aren't connected yet."""
-    bounds = F.struct(
-        F.min("bounds.least").alias("least"), *[F.max(f"bounds.{c}").alias(c) for c in ("most", "rank", "rest")]
-    )
-    present = rows.groupBy("key", "block").agg(bounds.alias("bounds"), F.min("group").alias("low"), F.max("group").alias("high"))
-    x, y = present.alias("x"), present.alias("y")
-    apart = F.least("x.low", "y.low") != F.greatest("x.high", "y.high")
-    meeting = x.join(y, F.col("x.key") == F.col("y.key")).where(
-        (F.col("x.block") <= F.col("y.block")) & apart & may_link(F.col("x.bounds"), F.col("y.bounds"))
-    ).select("x.key", F.col("x.block").alias("x"), F.col("y.block").alias("y"))
-    return (
-        meeting.withColumn("block", F.explode(F.array_distinct(F.array("x", "y"))))
-        .join(rows.select("key", "block", "set_id"), ["key", "block"]).select("x", "y", "block", "set_id").distinct()
-        .join(sets, "set_id").select("x", "y", "block", "set_id", "hashes")
-        .repartition("x", "y").sortWithinPartitions("x", "y").mapInArrow(_compared_blocks, "a long, b long")
+    links = (
+        rows.where(may_link(F.col("bounds"), F.col("other"))).select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+        .join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").where(_similar("left", "right")).select("a", "b").checkpoint()
     )
+    return connect_keyed(rows, links, sets, met.select("set_id", "n"), block_links)
 
 
 def row_id() -> Column:

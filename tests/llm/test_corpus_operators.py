@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, token_counts, toxicity, url_rules
+from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, set_groups, token_counts, toxicity, url_rules
 from tests.llm import brute
 
 WORDS = {
@@ -172,10 +172,10 @@ def test_shared_counts_in_narrow_tables(monkeypatch):
     assert near_duplicates.shared_counts(left, right).tolist() == [[len(set(a) & set(b)) for b in right] for a in left]
 
 
-@pytest.mark.parametrize("pairs_per_row, block", [(0, 250_000), (4, 250_000), (10_000, 300)])
-def test_edited_copies_of_one_original(spark, monkeypatch, pairs_per_row, block):
-    monkeypatch.setattr(near_duplicates, "PAIRS_PER_ROW", pairs_per_row)
-    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+@pytest.mark.parametrize("frequent, block", [(0, 500_000), (30, 500_000), (100_000, 1000)])
+def test_edited_copies_of_one_original(spark, monkeypatch, frequent, block):
+    monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
+    monkeypatch.setattr(set_groups, "BLOCK", block)
     rng, words = random.Random(9), [f"w{k}" for k in range(60)]
     texts = {0: " ".join(words)}
     for key in range(1, 60):

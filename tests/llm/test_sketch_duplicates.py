@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from courtlens.llm import queries, sketch_duplicates
+from courtlens.llm import queries, set_groups
 from courtlens.llm.sketch_duplicates import estimate, sketch, zeros_chance
 from tests.llm import brute
 
@@ -34,7 +34,7 @@ def texts():
 
 @pytest.mark.parametrize("block", [2000, 500_000])
 def test_groups_equal_all_pairs(spark, tmp_path, monkeypatch, block):
-    monkeypatch.setattr(sketch_duplicates, "BLOCK", block)
+    monkeypatch.setattr(set_groups, "BLOCK", block)
     rows = texts()
     spark.createDataFrame([(k, t, 1, "x") for k, t in rows.items()], "doc_id long, text string, set_id int, key string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {row[0]: tuple(row)[1:] for row in queries.sketched_duplicates(spark, str(tmp_path)).collect()}
