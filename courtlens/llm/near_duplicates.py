@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from courtlens.llm.joins import small_side
+from courtlens.llm.joins import small_side, stored
 from courtlens.llm.set_groups import connect_keyed
 from courtlens.llm.words import NOT_SPACE, blocks, find_words, mixed, sequence_hash, windows
 from courtlens.session import checkpoint_dir
@@ -36,6 +37,9 @@ PERCENT = 75
 # Shingles that come last in the order, and the share of a block's texts that have such a one.
 FREQUENT = 100_000
 FREQUENT_SHARE = 1 / 200
+# All other shingles with hashes below this take part in the join, about a third of a set: so much tells
+# which sets share too little with all others.
+LOW = np.uint64(2**64 // 3)
 # Cells of the tables that count what the sets of two blocks share.
 CELLS = 4_000_000
 
@@ -95,14 +99,21 @@ def _prefixes(frequent: np.ndarray):
     known = frequent[order]
 
     def prefix(hashes: np.ndarray) -> np.ndarray:
-        """A set's first shingles: by hash, the frequent ones last and by their number of sets."""
+        """A set's first shingles: by hash, the frequent ones last and by their number of sets.
+
+        All below ``LOW`` are among them, and at least as many as a prefix needs.
+        """
         at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
         last = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
         size, rare = prefix_size(len(hashes)), hashes[~last]
+        size = max(size, int(np.searchsorted(rare, LOW)))
         return rare[:size] if len(rare) >= size else np.concatenate([rare, frequent[np.sort(order[at[last]])]])[:size]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (key, set_id, n, place) of each set's prefix; equal sets of a task are listed once."""
+        """Rows (key, set_id, n, place, low) of each set's first shingles; equal sets of a task are listed once.
+
+        ``low`` is their number if all are below ``LOW``, else 0.
+        """
         seen = set()
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -114,41 +125,45 @@ def _prefixes(frequent: np.ndarray):
                     counts = [len(k) for k in keys]
                     columns = [
                         np.concatenate(keys).view(np.int64), np.repeat(names, counts), np.repeat([len(sets[name]) for name in names], counts),
-                        np.concatenate([np.arange(1, k + 1) for k in counts]),
+                        np.concatenate([np.arange(1, k + 1) for k in counts]), np.repeat([len(k) if k.max() < LOW else 0 for k in keys], counts),
                     ]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "set_id", "n", "place"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "set_id", "n", "place", "low"])
 
     return run
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """Rows (key, set_id, bounds) of prefix shingles that at least two sets have.
+    """Rows (key, set_id, n, rank, rest) of prefix shingles that at least two sets have.
 
-    ``bounds`` limits what the set can share with another one that has the
-    shingle: its size (``least`` and ``most``, here equal), how many of its
-    shingles come up to this one (``rank``), and how many after it (``rest``).
+    ``n`` is the set's size, ``rank`` tells how many of its shingles up to this one
+    other sets have too, and ``rest`` how many come after it.  Sets that have too
+    few such shingles to link with any other are left out.
     """
     slots = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.select("text").mapInArrow(_prefixes(frequent_shingles(docs)), "key long, set_id long, n long, place long").repartition(slots, "key")
+    found = docs.select("text").mapInArrow(_prefixes(frequent_shingles(docs)), "key long, set_id long, n long, place long, low long").repartition(slots, "key")
     # All columns are used on both sides of the join, so that both read one shuffle of the prefixes.
     shared = (
-        found.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"), F.max("place").alias("place"))
-        .where("a != b and n > 0 and place > 0").select("key")
+        found.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.max("n").alias("n"), F.max("place").alias("place"), F.max("low").alias("low"))
+        .where("a != b and n > 0 and place > 0 and low >= 0").select("key")
     )
-    rows = found.join(shared.hint("shuffle_hash"), "key").groupBy("key", "set_id").agg(F.first("n").alias("n"), F.first("place").alias("place"))
-    bounds = F.struct(F.col("n").alias("least"), F.col("n").alias("most"), F.col("place").alias("rank"), (F.col("n") - F.col("place")).alias("rest"))
-    return rows.select("key", "set_id", bounds.alias("bounds"))
+    rows = found.join(shared.hint("shuffle_hash"), "key").dropDuplicates(["key", "set_id"])
+    one = Window.partitionBy("set_id")
+    ranked = rows.withColumns({"rank": F.row_number().over(one.orderBy("place")), "all": F.count("*").over(one)})
+    # What a set can share at most: of its shingles below LOW those that others have, and all above.  A set
+    # that links with one of any size shares three quarters of its own.
+    able = (F.col("low") == 0) | (100 * (F.col("all") + F.col("n") - F.col("low")) >= PERCENT * F.col("n"))
+    return ranked.where(able).select("key", "set_id", "n", "rank", (F.col("n") - F.col("place")).alias("rest"))
 
 
 def may_link(one: Column, other: Column) -> Column:
     """Length, positional and suffix filter for two sets that share a shingle.
 
     What they share lies before the shingle, is it, or lies after it; neither
-    part can be larger than in the set that has less there.
+    part can be larger than in the set that has less there.  Shingles that no
+    other set has can't be shared.
     """
-    needed = PERCENT * (one["least"] + other["least"]) / (100 + PERCENT)
-    parts = F.least(one["rank"], other["rank"]) + F.least(one["rest"], other["rest"])
-    return F.least(parts, one["most"], other["most"]) >= needed - 1e-6
+    needed = PERCENT * (one["n"] + other["n"]) / (100 + PERCENT)
+    return F.least(one["rank"], other["rank"]) + F.least(one["rest"], other["rest"]) >= needed - 1e-6
 
 
 def similar(shared: np.ndarray, n: np.ndarray, other_n: np.ndarray) -> np.ndarray:
@@ -221,22 +236,24 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``members`` row_id and set_id.
     """
-    # Sets whose sizes may link lie in the same size band or in neighbouring ones, and so share a band when
-    # each is listed in its own and the next.
-    band = F.floor(F.log("bounds.most") / F.log(F.lit(100 / PERCENT)))
-    banded = prefixes(docs).checkpoint().withColumn("band", F.explode(F.array(band, band + 1))).select(F.xxhash64("key", "band").alias("key"), "set_id", "bounds")
-    rows = banded.join(banded.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "key").checkpoint()
+    found = stored(prefixes(docs), "prefixes")
+    sizes = found.groupBy("key").agg(F.count("*").alias("sets"))
     # A set that meets others on most shingles is the likeliest original: edited copies have rare shingles of their own.
-    met = rows.groupBy("set_id").agg(F.sum("sets").alias("met"), F.max("bounds.most").alias("n")).checkpoint()
-    pivots = rows.join(met.drop("n"), "set_id").groupBy("key").agg(F.max(F.struct("met", "set_id", "bounds")).alias("p"))
-    rows = rows.join(pivots.select("key", F.col("p.set_id").alias("pivot"), F.col("p.bounds").alias("other")), "key").where("set_id != pivot").checkpoint()
+    met = found.join(sizes, "key").groupBy("set_id").agg(F.sum("sets").alias("met"), F.max("n").alias("n")).checkpoint()
+    first = F.max(F.struct("met", "set_id", "n", "rank", "rest")).alias("first")
+    pivots = found.join(small_side(met.select("set_id", "met")), "set_id").groupBy("key").agg(F.count("*").alias("sets"), first)
+    near = may_link(F.struct("n", "rank", "rest"), F.col("first"))
+    rows = stored(
+        found.join(pivots, "key").where("set_id != first.set_id").select("key", "sets", F.col("first.set_id").alias("pivot"), "set_id", near.alias("near")),
+        "shared-prefixes",
+    )
     chosen = met.join(members.groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set_id").select("row_id").checkpoint()
     sets = (
         docs.select("text", row_id().alias("row_id")).join(small_side(chosen), "row_id", "left_semi").select("text")
         .mapInArrow(_stored_sets, "set_id long, hashes binary").dropDuplicates(["set_id"]).checkpoint()
     )
     links = (
-        rows.where(may_link(F.col("bounds"), F.col("other"))).select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+        rows.where("near").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
         .join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").where(_similar("left", "right")).select("a", "b").checkpoint()
     )
     return connect_keyed(rows, links, sets, met.select("set_id", "n"), block_links)
