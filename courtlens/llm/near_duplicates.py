@@ -17,7 +17,7 @@ apart are compared in blocks, so no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -155,15 +155,17 @@ def prefixes(docs: DataFrame) -> DataFrame:
     return ranked.where(able).select("key", "set_id", "n", "rank", (F.col("n") - F.col("place")).alias("rest"))
 
 
-def may_link(one: Column, other: Column) -> Column:
-    """Length, positional and suffix filter for two sets that share a shingle.
+def may_link(one: Callable[[str], Column], other: Callable[[str], Column]) -> Column:
+    """Length, positional and suffix filter for two sets, or two blocks of sets, that share a shingle.
 
     What they share lies before the shingle, is it, or lies after it; neither
     part can be larger than in the set that has less there.  Shingles that no
-    other set has can't be shared.
+    other set has can't be shared.  Both arguments give a bound by its name:
+    ``least`` and ``most`` (sizes), ``rank`` and ``rest``.
     """
-    needed = PERCENT * (one["n"] + other["n"]) / (100 + PERCENT)
-    return F.least(one["rank"], other["rank"]) + F.least(one["rest"], other["rest"]) >= needed - 1e-6
+    needed = PERCENT * (one("least") + other("least")) / (100 + PERCENT)
+    parts = F.least(one("rank"), other("rank")) + F.least(one("rest"), other("rest"))
+    return F.least(parts, one("most"), other("most")) >= needed - 1e-6
 
 
 def similar(shared: np.ndarray, n: np.ndarray, other_n: np.ndarray) -> np.ndarray:
@@ -242,9 +244,10 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     met = found.join(sizes, "key").groupBy("set_id").agg(F.sum("sets").alias("met"), F.max("n").alias("n")).checkpoint()
     first = F.max(F.struct("met", "set_id", "n", "rank", "rest")).alias("first")
     pivots = found.join(small_side(met.select("set_id", "met")), "set_id").groupBy("key").agg(F.count("*").alias("sets"), first)
-    near = may_link(F.struct("n", "rank", "rest"), F.col("first"))
+    size = {"least": "n", "most": "n"}
+    near = may_link(lambda c: F.col(size.get(c, c)), lambda c: F.col(f"first.{size.get(c, c)}"))
     rows = stored(
-        found.join(pivots, "key").where("set_id != first.set_id").select("key", "sets", F.col("first.set_id").alias("pivot"), "set_id", near.alias("near")),
+        found.join(pivots, "key").where("set_id != first.set_id").select("key", "sets", F.col("first.set_id").alias("pivot"), "set_id", "n", "rank", "rest", near.alias("near")),
         "shared-prefixes",
     )
     chosen = met.join(members.groupBy("set_id").agg(F.min("row_id").alias("row_id")), "set_id").select("row_id").checkpoint()
@@ -256,7 +259,7 @@ def connect_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         rows.where("near").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
         .join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").where(_similar("left", "right")).select("a", "b").checkpoint()
     )
-    return connect_keyed(rows, links, sets, met.select("set_id", "n"), block_links)
+    return connect_keyed(rows, links, sets, met.select("set_id", "n"), block_links, may_link)
 
 
 def row_id() -> Column:

@@ -12,7 +12,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlens.operators.graph import spread_labels
@@ -25,6 +25,9 @@ SMALL_SET = 250
 # that connect what links between the blocks do.
 BlockLinks = Callable[[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+# From two functions that give a side's bounds (least and most: its sizes, rank, rest), whether sets of both sides may link.
+MayLink = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
+
 
 def _compared_blocks(links_of: BlockLinks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,14 +61,15 @@ def in_group_ends(links: DataFrame, groups: DataFrame) -> DataFrame:
     return links.select("a", "b").where("a != b").checkpoint()
 
 
-def links_between_blocks(rows: DataFrame, groups: DataFrame, sets: DataFrame, sizes: DataFrame, links_of: BlockLinks) -> DataFrame:
+def links_between_blocks(rows: DataFrame, groups: DataFrame, sets: DataFrame, sizes: DataFrame, links_of: BlockLinks, may_link: MayLink | None = None) -> DataFrame:
     """Links (a, b) among sets that share a key and are in different groups.
 
     ``rows`` has key, sets (how many have the key), pivot and set_id, ``sizes``
     set_id and n.  A set's block is named for the group of its largest key's pivot.  Sets that resemble
     one another mostly have that in common, so few blocks meet, and once each,
     however many keys their sets share.  Sets that found no link yet have blocks
-    apart from the others, which are mostly of one group.
+    apart from the others, which are mostly of one group.  With ``may_link``, rows
+    also have n, rank and rest, and only blocks meet that it lets.
     """
     rows = in_group(rows, groups)
     apart = rows.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key")
@@ -74,13 +78,19 @@ def links_between_blocks(rows: DataFrame, groups: DataFrame, sets: DataFrame, si
     anchors = in_group(anchors, groups, "pivot").join(sizes, "set_id").select(
         "set_id", "n", F.col("own").alias("group"), F.col("group").alias("anchor"), (F.col("own") == F.col("set_id")).alias("alone")
     ).checkpoint()
-    parts = anchors.groupBy("anchor", "alone").agg(F.ceil(F.sum(F.greatest("n", F.lit(SMALL_SET))) / BLOCK).alias("parts"))
-    placed = anchors.join(parts, ["anchor", "alone"]).select(
-        "set_id", "group", F.xxhash64("anchor", "alone", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
+    name = ["anchor", "alone"]
+    if may_link:
+        # Sets of much different sizes never link.
+        anchors, name = anchors.withColumn("class", F.floor(4 * F.log2("n"))), [*name, "class"]
+    parts = anchors.groupBy(*name).agg(F.ceil(F.sum(F.greatest("n", F.lit(SMALL_SET))) / BLOCK).alias("parts"))
+    placed = anchors.join(parts, name).select(
+        "set_id", "group", F.xxhash64(*name, F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
     ).checkpoint()
-    present = rows.select("key", "set_id").join(placed, "set_id").groupBy("key", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    bounds = [F.min("n").alias("least"), *[F.max(c).alias(to) for c, to in (("n", "most"), ("rank", "rank"), ("rest", "rest"))]] if may_link else []
+    present = rows.drop("group").join(placed, "set_id").groupBy("key", "block").agg(F.min("group").alias("low"), F.max("group").alias("high"), *bounds)
     x, y = present.alias("x"), present.alias("y")
-    meeting = x.join(y, "key").where(
+    allowed = may_link(*(lambda c, side=side: F.col(f"{side}.{c}") for side in "xy")) if may_link else F.lit(True)
+    meeting = x.join(y, "key").where(allowed).where(
         (F.col("x.block") <= F.col("y.block")) & (F.least("x.low", "y.low") != F.greatest("x.high", "y.high"))
     ).select(F.col("x.block").alias("x"), F.col("y.block").alias("y")).distinct()
     return (
@@ -90,13 +100,13 @@ def links_between_blocks(rows: DataFrame, groups: DataFrame, sets: DataFrame, si
     )
 
 
-def connect_keyed(rows: DataFrame, links: DataFrame, sets: DataFrame, sizes: DataFrame, links_of: BlockLinks) -> DataFrame:
+def connect_keyed(rows: DataFrame, links: DataFrame, sets: DataFrame, sizes: DataFrame, links_of: BlockLinks, may_link: MayLink | None = None) -> DataFrame:
     """Rows (set_id, group) for sets that link with others, from the links with pivots and what blocks add to them.
 
     ``rows`` are as in ``links_between_blocks``, without the pivots themselves.
     """
     groups = connected(links).checkpoint()
-    between = connected(in_group_ends(links_between_blocks(rows, groups, sets, sizes, links_of), groups)).checkpoint()
+    between = connected(in_group_ends(links_between_blocks(rows, groups, sets, sizes, links_of, may_link), groups)).checkpoint()
     # Groups that later links join take a common name.
     joined = in_group(groups.toDF("linked", "set_id"), between).select(F.col("linked").alias("set_id"), "group")
     return joined.unionByName(between.join(groups, "set_id", "left_anti"))
