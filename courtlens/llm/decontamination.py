@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtlens.llm.joins import small_side
+from courtlens.llm.joins import small_side, small_texts
 from courtlens.llm.words import ALPHANUMERIC, Words, blocks, find_words, sequence_hash, windows
 from courtlens.session import checkpoint_dir
 
@@ -127,11 +127,11 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, out: str = "overlap
     pairs = (
         fingerprints(texts, "text_key", short).join(small_side(marks), "mark")
         .select("text_key", "item_key").distinct()
-        .join(small_side(items.select("item_key", "item_id", "text"), 100_000), "item_key")
-        .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "text")).alias("_items")).checkpoint()
+        .join(small_texts(items.select("item_key", "item_id", "text"), F.octet_length("text")), "item_key")
+        .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "text")).alias("_items"), F.sum(F.octet_length("text")).alias("_bytes")).checkpoint()
     )
     kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    joined = docs.select(kept, F.xxhash64("text").alias("text_key")).join(small_side(pairs, 100_000), "text_key", "left")
+    joined = docs.select(kept, F.xxhash64("text").alias("text_key")).join(small_texts(pairs, F.col("_bytes")), "text_key", "left")
     return joined.select("_row.*", _extend("_row.text", "_items").alias(out))
 
 

@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,9 @@ FILTERS = 16
 # Texts to learn from, for each language at most, and windows cut from each.
 TEXTS_PER_LANGUAGE = 256
 WINDOWS_PER_TEXT = 4
+# A long text is learnt from so many pieces of so many characters each.
+PIECES = 8
+PIECE = 2048
 EPOCHS = 12
 WINDOWS_AT_A_TIME = 64
 # Numbers for runs of three bytes; labelled texts of which one in HELD only sets the limit.
@@ -126,7 +128,8 @@ def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     """At most ``per_language`` (text, language) pairs of each language, spread evenly by hash.
 
     The first pass reads ids and languages only and keeps one id for each slot
-    of a language; the second fetches the texts of those.
+    of a language; the second fetches the texts of those, of long ones ``PIECES``
+    pieces spread over the text.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(per_language))
     chosen = (
@@ -136,7 +139,10 @@ def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     )
     ids = [row.doc_id for row in chosen.collect()]
     rows = docs.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    return [(row.text, row.lang) for row in rows.select("text", "lang").distinct().collect()]
+    size = F.length("text")
+    pieces = [F.substr("text", (size * k / PIECES).cast("int") + 1, F.lit(PIECE)) for k in range(PIECES)]
+    short = F.when(size <= PIECES * PIECE, F.col("text")).otherwise(F.concat(*pieces))
+    return [(row.text, row.lang) for row in rows.select(short.alias("text"), "lang").distinct().collect()]
 
 
 def language_of(text: Column, network: Network) -> Column:
@@ -238,15 +244,22 @@ def learn_usage(texts: list[tuple[str, str]]) -> Usage:
     return usage._replace(limit=float(min(known, (known + np.median(strange)) / 2)))
 
 
-def is_usual(text: Column, language: Column, usage: Usage) -> Column:
-    """Whether a text reads like ``language``; false for languages that weren't learnt."""
+def reads_as_known(text: Column, network: Network, usage: Usage) -> Column:
+    """Whether a text has letters and reads like the learnt language that the network names for it.
+
+    One Python step does both, so that a task needs one worker process.
+    """
+    if not usage.languages:
+        return F.lit(False)
+    place = np.array([usage.languages.index(name) for name in network.languages])
 
     @F.arrow_udf("boolean")
-    def judge(texts: pa.Array, found: pa.Array) -> pa.Array:
-        if not usage.languages or not len(texts):
-            return pa.array([False] * len(texts), pa.bool_())
-        place = pc.index_in(found, pa.array(usage.languages)).fill_null(-1).to_numpy(zero_copy_only=False)
-        values = np.concatenate([usage.weigh(block) for block in blocks(texts)])
-        return pa.array((place >= 0) & (values[np.arange(len(place)), place] >= usage.limit))
-
-    return judge(text, language)
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            usual = [np.zeros(0, bool)]
+            for block in blocks(batch):
+                named = place[_mean_probabilities(network, block).argmax(axis=1)]
+                usual.append(usage.weigh(block)[np.arange(len(block)), named] >= usage.limit)
+            yield pa.array(np.concatenate(usual))
+
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & judge(text)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from courtlens.llm import bpe_codec, language_id, license_rules, license_scan, near_duplicates, queries, set_groups, token_counts, toxicity, url_rules
+from courtlens.llm import bpe_codec, joins, language_id, license_rules, license_scan, near_duplicates, queries, set_groups, token_counts, toxicity, url_rules
 from tests.llm import brute
 
 WORDS = {
@@ -296,3 +296,22 @@ def test_unknown_languages_and_letter_junk_go(spark, root):
     for known in (docs, docs.where("lang = 'en'")):
         kept = [row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, known.unionByName(more), root).collect()]
         assert max(kept) < 1000 and len(kept) >= 0.95 * known.count()
+
+
+def test_language_sample_takes_pieces_of_long_texts(spark):
+    # Invented text: numbers, so that every piece shows where it comes from.
+    long = " ".join(map(str, range(100_000)))
+    rows = [(1, long, "en"), (2, "short text", "en"), (3, None, "en"), (4, "no language", None)]
+    sample = dict((text, lang) for text, lang in language_id.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    pieces = next(text for text in sample if text != "short text")
+    assert len(sample) == 2 and len(pieces) == language_id.PIECES * language_id.PIECE
+    for k in range(language_id.PIECES):
+        at = int(len(long) * k / language_id.PIECES)
+        assert pieces[k * language_id.PIECE :][: language_id.PIECE] == long[at : at + language_id.PIECE]
+
+
+def test_texts_are_sent_whole_only_within_a_size(spark):
+    table = spark.createDataFrame([(1, "x" * 100), (2, None)], "k long, text string")
+    for most, sent in ((100, True), (99, False)):
+        side = joins.small_texts(table, F.octet_length("text"), most)
+        assert ("broadcast" in side._jdf.queryExecution().logical().toString().lower()) == sent
