@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in a language that the labelled ones teach; other languages, letter junk and texts without letters go."""
     sample = language_id.labelled_sample(docs)
-    found = language_id.language_of(F.col("text"), language_id.train(sample))
-    return docs.where(language_id.is_usual(F.col("text"), found["lang"], language_id.learn_usage(sample)))
+    return docs.where(language_id.reads_as_known(F.col("text"), language_id.train(sample), language_id.learn_usage(sample)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
