@@ -64,3 +64,19 @@ def test_unrelated_sets_agree_by_chance_as_often_as_expected():
     share = np.mean([(sketches[k] == sketches[k + 1 :]).mean() for k in range(399)])
     chance = (zeros_chance(np.array([1000])) ** 2).sum() / 1024
     assert 0.6 < share / chance < 1.6
+
+
+def test_sets_are_sent_only_to_blocks_that_may_link_with_them(spark):
+    # Sets 10 and 11 are of one block; each shares a key with one set of another block.
+    shared = {1: (10, 20), 2: (11, 30)}
+    pivots = {10: 10, 11: 10, 20: 20, 30: 30}
+    rows = spark.createDataFrame([(k, 2, pivots[s], s) for k, members in shared.items() for s in members], "key long, sets long, pivot long, set_id long")
+    groups = spark.createDataFrame([(10, 5), (11, 5)], "set_id long, group long")
+    sets = spark.createDataFrame([(s, bytearray(8)) for s in pivots], "set_id long, hashes binary")
+    sizes = spark.createDataFrame([(s, 1) for s in pivots], "set_id long, n long")
+
+    def received(names, groups, sets, left, right):
+        return names, np.full(len(names), names.sum())
+
+    found = set_groups.links_between_blocks(rows, groups, sets, sizes, received).collect()
+    assert sorted((r.a, r.b) for r in found) == [(10, 30), (11, 41), (20, 30), (30, 41)]
