@@ -1,5 +1,8 @@
 """Markup edge cases of the first-table reader.  All pages here are made up for the test."""
 
+import tracemalloc
+
+from courtlens.sources import html as H
 from courtlens.sources.html import parse_first_table
 
 
@@ -44,6 +47,30 @@ def test_unclosed_table_and_missing_pages():
     assert parse_first_table("") == (False, [])
 
 
+def long_page(players):
+    rows = "".join(f'<tr><td><a href="/p/{k}/">Ana &amp; Bo {k}</a></td><td>č</td></tr>' for k in range(players))
+    return f"<table><tr><td>before</td></tr><tr><th>Player</th><th>Team</th></tr>{rows}</table>".encode()
+
+
+def test_rows_of_a_long_page_are_not_held():
+    page = long_page(20_000)
+    assert len(page) > H.KEPT_PAGE
+    tracemalloc.start()
+    count = sum(1 for _ in H._page_rows(page))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 20_002
+    assert peak < len(page) / 4
+
+
+def test_long_pages_give_the_same_rows(monkeypatch):
+    page = long_page(50)
+    expected = list(H._page_rows(page))
+    monkeypatch.setattr(H, "KEPT_PAGE", 0)
+    assert list(H._page_rows(page)) == expected
+    assert expected[0][0] == (True, ["Player", "Team"], 2, 51)
+
+
 class _Reference:
     """The same table rules on the standard library's HTML parser, as an independent check."""
 
