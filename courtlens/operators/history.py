@@ -44,9 +44,13 @@ def opponent_ids(raw: DataFrame, roster: DataFrame) -> DataFrame:
     A name with several candidates is ambiguous and gets no id.
     """
     named = roster.select("season", _name("player").alias("_name"), "player_url").where("_name is not null and player_url is not null")
-    rows = raw.withColumn("_name", _name("off_player")).join(_ids_of(named, ["season", "_name"], "_season"), ["season", "_name"], "left")
-    rows = rows.join(_ids_of(named, ["_name"], "_all"), "_name", "left")
-    (here, any_here), (ever, any_ever) = _other_id(F.col("_season")), _other_id(F.col("_all"))
+    # One entry per name, with its seasons inside, so that the raw rows are joined and moved only once.
+    seasons = _ids_of(named, ["season", "_name"], "_season").groupBy("_name").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("season").isNotNull(), F.struct("season", "_season")))).alias("_seasons")
+    )
+    names = _ids_of(named, ["_name"], "_all").join(seasons, "_name")
+    rows = raw.withColumn("_name", _name("off_player")).join(names, "_name", "left")
+    (here, any_here), (ever, any_ever) = _other_id(F.try_element_at("_seasons", F.col("season"))), _other_id(F.col("_all"))
     source = (
         F.when(here.isNotNull(), "season").when(any_here, "ambiguous")
         .when(ever.isNotNull(), "other_season").when(any_ever, "ambiguous").otherwise("unknown")

@@ -41,6 +41,15 @@ def test_opponent_ids_never_name_the_defender(spark):
     assert {(r["off_player"], r["slug"]): (r["off_id"], r["id_source"]) for r in found.collect()} == cases
 
 
+def test_opponent_ids_join_the_raw_rows_once(spark, capsys):
+    names = roster(spark, ("1", "Al", "A", "2019-20"), ("2", "Bo", "A", None))
+    found = H.opponent_ids(raw(spark, ("Al", "D", "2019-20", "x", "1.0", 1), ("Bo", "D", "2019-20", "x", "1.0", 1)), names)
+    assert sorted((r["off_id"], r["id_source"]) for r in found.collect()) == [("1", "season"), ("2", "other_season")]
+    found.explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("Join LeftOuter") == 1
+
+
 def test_forecasts_use_earlier_seasons_only_and_beat_the_plain_rate(spark):
     root = data_root("sf0.001")
     rows = spark.read.parquet(f"{root}/matchup_rows.parquet")
