@@ -63,6 +63,14 @@ def test_csv_layer_replaces_one_defender_only(spark, tmp_root):
     assert back.where("slug <> '11'").count() == len(ROWS) - 2
 
 
+def test_each_defender_has_one_file_named_as_in_the_source(spark, tmp_root):
+    rows = raw(spark, [row("Zed ", "Ava", "2019-20", slug) for slug in ("11", "11", "_x", "a b+c%20", "d/e")])
+    csv_layer.write_defender_files(rows, tmp_root)
+    assert sorted(os.listdir(tmp_root)) == ["2019-20"]
+    assert sorted(os.listdir(os.path.join(tmp_root, "2019-20"))) == ["%5Fx.csv", "11.csv", "a b+c%2520.csv", "d%2Fe.csv"]
+    assert same_rows(csv_layer.read_defender_files(spark, tmp_root), rows)
+
+
 def test_csv_layer_reads_source_layout_and_fails_on_missing_column(spark, tmp_root):
     folder = os.path.join(tmp_root, "2019-20")
     os.makedirs(folder)
