@@ -123,6 +123,17 @@ def test_parts_are_replaced_by_rows_or_by_nothing(spark, tmp_root):
     assert sorted(r["n"] for r in layers.laid_over(base, tmp_root, ["part"]).collect()) == [1, 4, 7, 8]
 
 
+def test_small_parts_are_single_files(spark, tmp_root):
+    import os
+
+    rows = spark.createDataFrame([("a", "1", 1), ("a", "1", 2), ("b", "x/y", 3)], "season string, slug string, n int")
+    keys = rows.select("season", "slug").unionByName(spark.createDataFrame([("b", "2")], "season string, slug string"))
+    layers.replace_parts(rows, keys, tmp_root, spread=True)
+    assert sorted(f"{os.path.basename(folder)}/{f}" for folder, _, files in os.walk(tmp_root) for f in files) == ["season=a/slug=1", "season=b/slug=2", "season=b/slug=x%2Fy"]
+    layers.replace_parts(rows.where("n = 1"), keys.where("season = 'a'"), tmp_root, spread=True)
+    assert sorted(map(tuple, layers.read_layer(spark, tmp_root, rows.schema).collect())) == [("a", "1", 1), ("b", "x/y", 3)]
+
+
 def test_only_changed_seasons_are_recomputed(spark, tmp_root):
     import os
 
