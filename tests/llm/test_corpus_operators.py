@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,13 @@ def test_encoding_equals_the_library(spark, root):
     compare(queries.encoded_documents(spark, root).collect(), ["n_tokens", "ids_sha256", "decoded_sha256"], expected)
 
 
+def test_encoded_texts_go_out_block_by_block():
+    texts = pa.array(["one river and one house " * 30_000] * 3 + [None, "end"])
+    out = list(bpe_codec.round_trips(iter([texts, texts[:0]]), queries.vocabulary("byte_bpe_50k.json").decode()))
+    assert [len(x) for x in out] == [1, 1, 3]
+    assert pa.concat_arrays(out).field("decoded").to_pylist() == [t or "" for t in texts.to_pylist()]
+
+
 def test_joins_of_tiny_chunks_are_repaired(monkeypatch):
     monkeypatch.setattr(bpe_codec, "MEAN_CHUNK", 16)
     monkeypatch.setattr(bpe_codec, "LEAST_CHUNK", 3)
