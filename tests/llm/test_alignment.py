@@ -1,7 +1,9 @@
 """Token alignment against all pairs of tokens, on small and odd texts."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtlens.llm import alignment, bpe_codec, queries
@@ -43,6 +45,17 @@ def test_empty_table(spark, tmp_path):
     assert queries.aligned_documents(spark, str(tmp_path)).collect() == []
 
 
+def test_stored_blocks_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alignment, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    # Each text is a block of its own.
+    docs = spark.createDataFrame([(k, "the end " * 70_000) for k in range(6)], "doc_id long, text string").coalesce(1)
+    found = alignment.aligned_documents(docs, queries.vocabulary("byte_bpe_50k.json").decode(), queries.vocabulary("piece_bpe_32k.model"))
+    assert found.count() == 6
+    files = [pq.ParquetFile(f).metadata for f in Path(tmp_path, "alignment").glob("*.parquet")]
+    sizes = [f.row_group(k).num_rows for f in files for k in range(f.num_row_groups)]
+    assert sum(sizes) == 6 and max(sizes) <= 4
+
+
 def test_links_name_places_in_each_text(spark, aligner):
     rows = {k: t for k, t in texts().items() if k % 9 == 0}
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
