@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from courtlens.operators import models as M
 from courtlens.plans import aggregator as AG
 from courtlens.plans import analytics as Q
 from tests.conftest import data_root
@@ -139,6 +141,22 @@ def test_usage_quantiles_rank_bounds(spark, scale):
         assert (vals <= r["value"]).sum() >= (r["q"] - 0.01) * n
 
 
+def test_roles_compute_the_metrics_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        read.add(1)
+        return value
+
+    rows = [("2020-21", f"p{k}", 150.0, k / 40, 0.2, 0.1, 0.7 - k / 40, 20.0 + k % 7) for k in range(28)]
+    columns = "season string, defense_player string, poss_counted double, freq_lte75 double, freq_lte78 double, freq_lte81 double, freq_gte82 double, usage double"
+    metrics = spark.createDataFrame(rows, columns).withColumn("usage_score", counted("usage"))
+    assert len(M.defender_roles(metrics.where("usage_score > 0")).collect()) == 28
+    # Once to filter and once to show, at most.
+    assert read.value <= 2 * 28
+
+
 def test_roles_and_rank_model(spark):
     root = data_root("sf0.01")
     roles = Q.defender_kmeans(spark, root).toPandas()
