@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from courtlens.operators import graph as G
 from courtlens.operators import models as M
 from courtlens.plans import aggregator as AG
 from courtlens.plans import analytics as Q
@@ -53,6 +54,18 @@ def test_components_match_union_find(spark, scale):
         assert sum(1 for k in got if k[0] == season) == len(names)
 
 
+def test_edges_stay_where_they_are(spark):
+    raw = spark.createDataFrame([("2020-21", "a", "b", 3.0), ("2020-21", "b", "c", 1.0)], "season string, off_player string, def_player string, partial_poss double")
+    edges = G.undirected_edges(raw).persist()
+    labels = edges.select("a", F.col("a").alias("label")).distinct().checkpoint()
+    told = edges.join(labels.hint("merge"), "a")
+    assert told.count() == 4
+    plan = told._jdf.queryExecution().sparkPlan().toString() + told._jdf.queryExecution().executedPlan().toString()
+    edges.unpersist()
+    # Only the labels move to join.
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 @pytest.mark.parametrize("scale", ROOT_SCALES)
 def test_pagerank_matches_power_iteration(spark, scale):
     root = data_root(scale)
