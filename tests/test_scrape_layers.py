@@ -114,6 +114,18 @@ def test_scripts_and_styles_are_no_cell_text():
     assert [cell[3] for cell in parse_first_table(html)[1][0]] == ["a b", None, "1 < 2"]
 
 
+def test_rows_taken_whole_equal_rows_read_by_tags():
+    rows = '<tr><th> A </th><td>1 &lt; 2</td></tr><tr><td><a href="/p/?a=1&amp;b=2">N&#39;o</a></td><td><a href=""> </a></td><td></td></tr><tr></tr>'
+    want = [
+        [("th", False, None, "A"), ("td", False, None, "1 < 2")],
+        [("td", True, "/p/?a=1&b=2", "N'o"), ("td", True, "", None), ("td", False, None, None)], [],
+    ]
+    # Rows outside of the table don't count, and a row ends the one before it.
+    for page in (f"{rows}<table>{rows}</table>{rows}", f"<table>{rows.replace('<tr>', '<TR>')}</table>"):
+        assert parse_first_table(page) == (True, want)
+    assert parse_first_table(f"<table><tr><td>open{rows}")[1] == [[("td", False, None, "open")], *want]
+
+
 def test_parts_are_replaced_by_rows_or_by_nothing(spark, tmp_root):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("01", 4)], "part string, n int")
     layers.replace_parts(rows, rows.select("part"), tmp_root)
