@@ -146,6 +146,15 @@ def test_small_parts_are_single_files(spark, tmp_root):
     assert sorted(map(tuple, layers.read_layer(spark, tmp_root, rows.schema).collect())) == [("a", "1", 1), ("b", "x/y", 3)]
 
 
+def test_files_of_small_parts_are_opened_once(spark, tmp_root):
+    rows = spark.createDataFrame([("a", "1", 1), ("b", "2", 2)], "season string, slug string, n int")
+    layers.replace_parts(rows, rows.select("season", "slug"), tmp_root, spread=True)
+    base = spark.createDataFrame([("a", "1", 8), ("a", "3", 9)], rows.schema)
+    found = layers.laid_over(base, tmp_root, ["season", "slug"], spread=True)
+    assert sorted(map(tuple, found.collect())) == [("a", "1", 1), ("a", "3", 9), ("b", "2", 2)]
+    assert found.inputFiles() and not [f for f in found.inputFiles() if tmp_root in f]
+
+
 def test_only_changed_seasons_are_recomputed(spark, tmp_root):
     import os
 
