@@ -90,6 +90,18 @@ def test_csv_layer_reads_source_layout_and_fails_on_missing_column(spark, tmp_ro
         csv_layer.read_defender_files(spark, os.path.join(tmp_root, "bad")).collect()
 
 
+def test_whole_files_read_like_lines(spark, tmp_root, monkeypatch):
+    csv_layer.write_defender_files(raw(spark), tmp_root)
+    path = os.path.join(tmp_root, "2019-20", "11.csv")
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("\ufeff" + text.replace("\n", "\r\n") + " \r\n\r\n")
+    whole = sorted(map(repr, csv_layer.read_defender_files(spark, tmp_root).collect()))
+    monkeypatch.setattr(csv_layer, "WHOLE_FILE", 0)
+    assert whole == sorted(map(repr, csv_layer.read_defender_files(spark, tmp_root).collect())) == sorted(map(repr, raw(spark).collect()))
+
+
 def test_compaction_keeps_every_row(spark, tmp_root):
     df = raw(spark)
     out = os.path.join(tmp_root, "compact")
