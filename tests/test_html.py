@@ -2,6 +2,8 @@
 
 import tracemalloc
 
+import pyarrow as pa
+
 from courtlens.sources import html as H
 from courtlens.sources.html import parse_first_table
 
@@ -63,6 +65,17 @@ def test_rows_of_a_long_page_are_not_held():
     assert peak < len(page) / 4
 
 
+def test_pages_are_read_where_they_lie():
+    texts = ["left out", None, "<p>é</p>", "", "<table></table>"]
+    for dtype in (pa.string(), pa.large_string()):
+        column = pa.array(texts, dtype)
+        data = column.buffers()[2]
+        found = list(H._page_bytes(column[1:]))
+        assert [page.to_pybytes().decode() for page in found] == ["", *texts[2:]]
+        assert all(data.address <= page.address <= data.address + data.size for page in found)
+    assert list(H._page_bytes(pa.array([], pa.string()))) == []
+
+
 def test_long_pages_give_the_same_rows(monkeypatch):
     page = long_page(50)
     expected = list(H._page_rows(page))
