@@ -158,29 +158,37 @@ def read_defender_possessions(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_page_attempts(pages: DataFrame, parsed_sink: str, quarantine: str, checkpoint: str) -> None:
-    """Parse landed fetch attempts once; keep usable head-to-head rows, quarantine the rest.
+    """Parse landed fetch attempts once; keep the rows of usable pages, quarantine the rest.
 
     Arrival order does not matter: every successful attempt's rows are kept
     with their attempt number, and ``kept_rows`` later picks the lowest-numbered
     success per page.  Bio rows are kept too, so tagging can use a bio page
-    that arrives after the defender pages.
+    that arrives after the defender pages.  Parsed rows go to ``<sink>/success=<true or false>``
+    as they are read, and the quarantine is made from the few columns it needs there: a
+    season's list of players is too long for one task to read its rows again from a cache.
     """
     parsed = P.parsed_pages(pages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        status = P.attempt_status(batch)
-        _overwrite_batch(P.page_quarantine(status), quarantine, batch_id, [])
-        rows = batch.where(F.col("success")).drop("html_null")
-        _overwrite_batch(rows, parsed_sink, batch_id, [])
-        batch.unpersist()
+        _overwrite_batch(batch, parsed_sink, batch_id, ["success"])
+        stored = _read_parsed(batch.sparkSession, parsed_sink, batch.schema).where(F.col(BATCH_KEY) == batch_id)
+        _overwrite_batch(P.page_quarantine(P.attempt_status(stored)), quarantine, batch_id, [])
 
     _run(parsed.writeStream.foreachBatch(write), checkpoint)
 
 
+def _read_parsed(spark: SparkSession, parsed_sink: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parsed rows of all batches; ``success`` is text in the folders' names."""
+    reader = spark.read
+    if schema is not None:
+        stored = [T.StructField(f.name, T.StringType()) if f.name == "success" else f for f in schema.fields]
+        reader = reader.schema(T.StructType([*stored, T.StructField(BATCH_KEY, T.LongType())]))
+    return reader.parquet(parsed_sink).withColumn("success", F.col("success").cast("boolean"))
+
+
 def kept_rows(spark: SparkSession, parsed_sink: str) -> DataFrame:
     """Each run's kept head-to-head rows from everything parsed so far, tagged with the defender."""
-    parsed = spark.read.parquet(parsed_sink).drop(BATCH_KEY).withColumn("html_null", F.lit(False))
+    parsed = _read_parsed(spark, parsed_sink).where("success").drop(BATCH_KEY)
     status = P.attempt_status(parsed)
     chosen = P.first_successful_attempt(status)
     records = P.head_to_head_records(parsed)

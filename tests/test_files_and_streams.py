@@ -268,6 +268,17 @@ def test_page_stream_keeps_lowest_success_whatever_the_arrival_order(spark, tmp_
     assert [r["fetch_id"] for r in spark.read.parquet(quarantine).collect()] == [1]
 
 
+def test_page_stream_stores_every_parsed_row_once(spark, tmp_root):
+    from tests.test_pages import h2h_page, h2h_row, page
+
+    landing, parsed, quarantine, ck = (os.path.join(tmp_root, x) for x in ("pages", "parsed", "quarantine", "ck"))
+    rows = [page(1, 30, "head_to_head", "100", 1, None, "made up failure"), page(2, 30, "head_to_head", "100", 2, h2h_page([h2h_row("A"), h2h_row("B")]))]
+    spark.createDataFrame(rows, schemas.FETCHED_PAGES_SCHEMA).write.parquet(landing)
+    J.stream_page_attempts(J.pages_stream(spark, landing), parsed, quarantine, ck)
+    assert {r[0]: r[1] for r in spark.read.parquet(parsed).groupBy("success").count().collect()} == {"false": 1, "true": 3}
+    assert [r["reason"] for r in spark.read.parquet(quarantine).collect()] == ["fetch_error"]
+
+
 def test_fetch_rate_windows_count_late_attempts_in_their_own_hour(spark, tmp_root):
     from tests.test_pages import T0, h2h_page, h2h_row, page
 
