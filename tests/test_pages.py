@@ -175,3 +175,11 @@ def test_runs_upsert_roster_and_report_team_changes(spark):
     assert changes == [("2024-25", 51, "100", 50, "AAA", "CCC")]
     audit = {(r["run_id"], r["slug"]): r["outcome"] for r in P.ingest_audit(s.status, s.chosen, s.roster).collect()}
     assert audit == {(50, "100"): "loaded", (50, "101"): "not_fetched", (51, "100"): "not_fetched"}
+
+
+def test_list_of_players_is_not_gathered_by_run(spark, capsys):
+    s = inputs(spark, [page(1, 40, "bio", None, 1, bio_page([bio_row(100, "Def A", "AAA", 25, "6-3", 180)]))])
+    capsys.readouterr()
+    s.roster.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
